@@ -1,0 +1,20 @@
+"""Joins against catalogue-sized tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count shipped to every executor as a broadcast side.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    The count is one cheap job over the small side.  Above ``max_rows`` the
+    table is returned as is and the planner falls back to a shuffle join,
+    where adaptive execution splits skewed keys.
+    """
+    rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df
