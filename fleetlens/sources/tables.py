@@ -25,3 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob that matches exactly the table's file.
+
+    File streams list folders or glob patterns, not single files; this lets
+    a stream replay a table stored as one file.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")
