@@ -178,7 +178,8 @@ def presence_stream(reports: DataFrame, *, threshold: int = 2, timeout_s: float
 def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int = 2,
                        timeout_s: float = 60, time_mode: str = "EventTime",
                        watermark: str = "10 seconds", trigger: Trigger = Trigger(),
-                       wait: bool = True, max_files_per_trigger: int | None = None
+                       wait: bool = True, drain: bool = False,
+                       max_files_per_trigger: int | None = None
                        ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the presence query and its quarantine query; returns both."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -201,8 +202,8 @@ def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int
     qwriter = (quarantine.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", job.quarantine_checkpoint))
     quarantine_query = trigger.apply(qwriter).start(job.quarantine_table)
-    run(events_query, wait)
-    run(quarantine_query, wait)
+    run(events_query, wait, drain)
+    run(quarantine_query, wait, drain)
     return events_query, quarantine_query
 
 
@@ -231,5 +232,6 @@ def presence_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_run_dir(spark, "presence-processing-time")
     job = PresenceJob(table_glob(data_dir, "report_lines"), f"{work}/events", f"{work}/notices",
                       f"{work}/quarantine", f"{work}/checkpoint")
-    start_presence_job(spark, job, time_mode="ProcessingTime")
+    start_presence_job(spark, job, time_mode="ProcessingTime",
+                       trigger=Trigger(available_now=False, interval="1 second"), drain=True)
     return read_events(spark, job.events_table)
