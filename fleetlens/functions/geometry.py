@@ -24,7 +24,7 @@ POINT_FIELDS = (
     ("dataStatus", "data_status", "bigint"),
 )
 
-_INTEGER_TEXT = "^[+-]?[0-9]+$"
+_INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 
 OK = "ok"
 NULL_FIELD = "null_field"

@@ -36,8 +36,8 @@ REPORT_FIELDS = (
     ("lon", "lon", "int"),
 )
 
-_JSON_WS = "^[ \\t\\r\\n]+|[ \\t\\r\\n]+$"
-_INTEGER_TEXT = "^[+-]?[0-9]+$"
+_JSON_WS = "^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z"
+_INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 _CORRUPT = "_corrupt_record"
 # The text is lower-cased before parsing, so these keys match any case.
 _PARSE_SCHEMA = ", ".join(f"{key.lower()} string" for key, _, _ in REPORT_FIELDS) + f", {_CORRUPT} string"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def split_tokens(line: Column) -> Column:
     """ARRAY<STRING> of the tokens of ``line``."""
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.regexp_replace(line, " +\\z", "")
     return (F.when(line == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))
