@@ -10,7 +10,7 @@ before broadcasting it.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geometry import OK, classify_fences
 from fleetlens.operators.fence_history import (
     DUMP_TS,
+    POLL_S,
     active_runs,
     poll_index_ceil,
     poll_index_floor,
@@ -96,10 +97,11 @@ def fence_table_as_of(spark: SparkSession, data_dir: str,
                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The fence table as it stood at ``as_of`` (the dump before its time)."""
     fences = read_fences(spark, data_dir)
-    if as_of < DUMP_TS:
+    as_of_us = _epoch_us(as_of)
+    if as_of_us < _epoch_us(DUMP_TS):
         return fences.select("area_id", "area_type", "last_update_time", "del_flag",
                              "area_prop", "area_data")
-    return state_as_of(fences, read_changes(spark, data_dir), F.lit(as_of).cast("timestamp"))
+    return state_as_of(fences, read_changes(spark, data_dir), F.timestamp_micros(F.lit(as_of_us)))
 
 
 def fence_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +114,20 @@ def fence_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.col("op"), F.struct("changed_at", "change_id")).alias("last_op"))
 
 
-def _last_poll(changes: DataFrame, until: datetime | None) -> Column:
-    if until is not None:
-        return poll_index_floor(F.lit(until).cast("timestamp"))
-    return poll_index_floor(F.max("changed_at"))
+def _epoch_us(moment: datetime) -> int:
+    """Epoch microseconds of a datetime; a naive one is taken as UTC."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return int(moment.timestamp() * 1_000_000)
+
+
+def last_poll_index(changes: DataFrame, until: datetime | None) -> int:
+    """Index of the last poll at or before ``until`` (default: the last change)."""
+    if until is None:
+        until_us = changes.agg(F.max(F.unix_micros("changed_at"))).first()[0]
+    else:
+        until_us = _epoch_us(until)
+    return (until_us - _epoch_us(DUMP_TS)) // (POLL_S * 1_000_000)
 
 
 def fence_active_intervals(spark: SparkSession, data_dir: str,
@@ -125,13 +137,12 @@ def fence_active_intervals(spark: SparkSession, data_dir: str,
     ``until`` defaults to the largest changed_at of the log.
     """
     changes = read_changes(spark, data_dir)
-    runs = active_runs(read_fences(spark, data_dir), changes)
-    last = changes.agg(_last_poll(changes, until).alias("_K"))
-    clipped = runs.join(F.broadcast(last), F.col("k_from") <= F.col("_K"))
-    valid_to = F.when(F.col("k_to").isNull() | (F.col("k_to") > F.col("_K")),
+    last = last_poll_index(changes, until)
+    runs = active_runs(read_fences(spark, data_dir), changes).where(F.col("k_from") <= last)
+    valid_to = F.when(F.col("k_to").isNull() | (F.col("k_to") > last),
                       F.lit(None).cast("timestamp")).otherwise(poll_ts(F.col("k_to")))
-    return clipped.select("area_id", poll_ts(F.col("k_from")).alias("valid_from"),
-                          valid_to.alias("valid_to"))
+    return runs.select("area_id", poll_ts(F.col("k_from")).alias("valid_from"),
+                       valid_to.alias("valid_to"))
 
 
 def fence_snapshot_sizes(spark: SparkSession, data_dir: str,
@@ -139,8 +150,8 @@ def fence_snapshot_sizes(spark: SparkSession, data_dir: str,
     """Per 60 s poll: fences in the snapshot and changes applied since the last poll."""
     fences = read_fences(spark, data_dir)
     changes = read_changes(spark, data_dir)
-    last = changes.agg(_last_poll(changes, until).alias("_K"))
-    polls = last.select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("_K"))).alias("k"))
+    last = last_poll_index(changes, until)
+    polls = spark.range(0, last + 1).select(F.col("id").alias("k"))
     runs = active_runs(fences, changes)
     deltas = (runs.select(F.col("k_from").alias("k"), F.lit(1).alias("d"))
               .unionByName(runs.where(F.col("k_to").isNotNull())

@@ -8,7 +8,7 @@ a 60 s timeout; every deadline is taken to fire at the end of input.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,13 +103,13 @@ def online_at(sessions: DataFrame, as_of) -> DataFrame:
 
 def online_terminals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Terminals online at ``as_of`` (default: the last arrival) with their stored report."""
-    sessions = report_sessions(spark, data_dir)
     if as_of is None:
-        last = read_table(spark, data_dir, "report_lines").agg(F.max("arrival_ts").alias("as_of"))
-        open_now = sessions.join(F.broadcast(last), (F.col("online_ts") <= F.col("as_of"))
-                                 & (F.col("offline_ts") > F.col("as_of")))
+        as_of_us = read_table(spark, data_dir, "report_lines").agg(
+            F.max(F.unix_micros("arrival_ts"))).first()[0]
     else:
-        open_now = online_at(sessions, F.lit(as_of).cast("timestamp"))
+        moment = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+        as_of_us = int(moment.timestamp() * 1_000_000)
+    open_now = online_at(report_sessions(spark, data_dir), F.timestamp_micros(F.lit(as_of_us)))
     return open_now.select("terminal_id", F.col("online_ts").alias("online_since"), "online_seq",
                            "gps_time", "lat", "lon")
 

@@ -32,6 +32,8 @@ def build_session(
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Remove checkpoint files once their DataFrames are garbage collected.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -51,10 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
     its own, as tests do; a cluster session without it is an error, since
     a machine-local folder is not visible to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if base:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(base)
         return base.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         base = tempfile.mkdtemp(prefix="fleetlens-")
@@ -71,3 +74,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a parquet table in the shared folder and read it back.
+
+    Cuts the lineage in one job: later plans read the compact written rows
+    instead of recomputing ``df``, and a lost executor only costs a re-read.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -18,13 +18,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Tables whose rows carry heavy per-row decoding (JSON text, protobuf
+# values, long text lines).
+DECODED_TABLES = frozenset({"report_lines", "location_records", "text_lines"})
+
+
+def spread_over_slots(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the scan yields fewer splits.
+
+    A table stored in a few large row groups scans as a few tasks; for
+    CPU-heavy decoding a round-robin repartition lets every core work.  A
+    large table already has more splits than slots and is left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; known tables get their declared schema."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_over_slots(df) if name in DECODED_TABLES else df
 
 
 def table_glob(data_dir: str, name: str) -> str:
