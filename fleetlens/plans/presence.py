@@ -143,15 +143,20 @@ def online_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per terminal: reports, active UTC days, sessions, online seconds, first/last arrival."""
-    reports = read_reports(spark, data_dir)
-    days = (reports.select("terminal_id", utc_date(F.col("arrival_ts")).alias("d")).distinct()
+    """Per terminal: reports, active UTC days, sessions, online seconds, first/last arrival.
+
+    Everything derives from one annotated (decoded once, materialized)
+    report table; each part is a map-side combined aggregation per
+    terminal, and the parts join one row per terminal.
+    """
+    annotated = annotated_reports(spark, data_dir)
+    days = (annotated.select("terminal_id", utc_date(F.col("arrival_ts")).alias("d")).distinct()
             .groupBy("terminal_id").agg(F.count(F.lit(1)).alias("days")))
-    totals = reports.groupBy("terminal_id").agg(
+    totals = annotated.groupBy("terminal_id").agg(
         F.count(F.lit(1)).alias("reports"),
         F.min("arrival_ts").alias("first_arrival_ts"),
         F.max("arrival_ts").alias("last_arrival_ts"))
-    online = (report_sessions(spark, data_dir).groupBy("terminal_id").agg(
+    online = (pair_sessions(annotated, timeout_s=TIMEOUT_S).groupBy("terminal_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         (F.sum(F.unix_micros("offline_ts") - F.unix_micros("online_ts"))
          / F.lit(float(MICROS))).alias("online_seconds")))
@@ -161,4 +166,3 @@ def terminal_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"),
         F.coalesce(F.col("online_seconds"), F.lit(0.0)).alias("online_seconds"),
         "first_arrival_ts", "last_arrival_ts")
-
