@@ -122,3 +122,30 @@ def test_random_sequences_match_model(spark, reports, chunk_s):
         "terminal_id", (F.unix_micros("online_ts") - int(T0.timestamp() * 1e6)).alias("on"), "online_seq",
         (F.unix_micros("offline_ts") - int(T0.timestamp() * 1e6)).alias("off")).collect())
     assert got_sessions == sorted(sessions)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 600)), min_size=1, max_size=40),
+       st.sampled_from([1, 3, 5]), st.sampled_from([(1, 1), (2, 3), (65_536, 1_024)]))
+def test_any_threshold_matches_model(spark, reports, threshold, chunks):
+    rows = [(i + 1, T0 + timedelta(seconds=s), tid, 0, 0, 0) for i, (tid, s) in enumerate(reports)]
+    df = spark.createDataFrame(
+        rows, "seq long, arrival_ts timestamp, terminal_id long, gps_time long, lat int, lon int")
+    counts, sessions, _ = presence_model(
+        [(tid, s * 1_000_000, i + 1) for i, (tid, s) in enumerate(reports)], threshold=threshold)
+    annotated = annotate_presence(df, threshold=threshold, chunk_s=45, materialize=False,
+                                  run_chunk=chunks[0], chunk_group=chunks[1])
+    got = {r.seq: (r.upload_count, r.online) for r in annotated.collect()}
+    assert got == counts
+    assert presence_sessions(annotated).count() == len(sessions)
+
+
+def test_threshold_five_on_whole_table(spark, sf001):
+    reports = read_reports(spark, sf001)
+    rows = [(r.terminal_id, r.t, r.seq) for r in
+            reports.select("terminal_id", F.unix_micros("arrival_ts").alias("t"), "seq").collect()]
+    counts, sessions, pending = presence_model(rows, threshold=5)
+    annotated = annotate_presence(reports, threshold=5, run_chunk=64, chunk_group=4)
+    got = {r.seq: (r.upload_count, r.online) for r in annotated.select("seq", "upload_count", "online").collect()}
+    assert got == counts
+    assert presence_sessions(annotated).count() == len(sessions)
