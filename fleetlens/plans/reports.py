@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.json_reports import DECODED, MALFORMED, classify_reports
 from fleetlens.functions.timeutil import epoch_millis, utc_date, utc_hour
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.topk import top_k
 from fleetlens.sources.tables import read_table
 
@@ -130,10 +131,23 @@ def top_reporting_terminals(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def report_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line texts received more than once, with first and last copy."""
+    """Line texts received more than once, with first and last copy.
+
+    Counting by the full text would shuffle every line.  Lines are first
+    counted by a 128-bit fingerprint of their text (two independent 64-bit
+    hashes), which shuffles a few bytes per line; only lines whose
+    fingerprint occurs at least twice are then grouped by their exact text,
+    so a fingerprint collision can never merge different texts.
+    """
     lines = read_table(spark, data_dir, "report_lines")
+    fingerprint = [F.xxhash64("line").alias("_h1"), F.hash("line").alias("_h2"),
+                   F.length("line").alias("_len")]
+    keys = ["_h1", "_h2", "_len"]
+    repeated = (lines.select(*fingerprint).groupBy(*keys).count()
+                .where(F.col("count") >= 2).drop("count"))
+    candidates = lines.select("*", *fingerprint).join(broadcast_if_small(repeated), keys, "left_semi")
     order = F.struct("arrival_ts", "seq")
-    grouped = lines.groupBy("line").agg(
+    grouped = candidates.groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(order).alias("_first"),
         F.max(order).alias("_last"))
