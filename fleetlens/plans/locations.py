@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import utc_hour
 from fleetlens.functions.varint_messages import LOCATION_LAYOUT, decode_value
+from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.presence import annotate_presence, presence_sessions, sessions_to_events
 from fleetlens.plans.reports import read_reports
 from fleetlens.sources.tables import read_table
@@ -122,3 +123,31 @@ def presence_from_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = presence_sessions(annotated, stored=stored)
     return sessions_to_events(
         sessions, stored=("gps_time", "lat", "lon", "online_partition", "online_offset"))
+
+
+def location_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location records sent more than once with identical key and value bytes.
+
+    Producer retries put the same record at a new offset; this table shows
+    how often that happens and where the first and last copies landed,
+    which is what a downstream deduplication has to absorb.  Records are
+    first counted by a 128-bit fingerprint of (key, value), a few bytes per
+    record in the shuffle, and only fingerprints seen twice are grouped by
+    their exact bytes.  Tombstones (NULL value) are left out.
+    """
+    records = read_records(spark, data_dir).where(F.col("value").isNotNull())
+    fingerprint = [F.xxhash64("key", "value").alias("_h1"), F.hash("key", "value").alias("_h2"),
+                   F.length("value").alias("_len")]
+    keys = ["_h1", "_h2", "_len"]
+    repeated = (records.select(*fingerprint).groupBy(*keys).count()
+                .where(F.col("count") >= 2).drop("count"))
+    candidates = records.select("*", *fingerprint).join(broadcast_if_small(repeated), keys, "left_semi")
+    order = F.struct("timestamp", "partition", "offset")
+    grouped = candidates.groupBy("key", "value").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(order).alias("_first"), F.max(order).alias("_last"))
+    return grouped.where(F.col("copies") >= 2).select(
+        "key", "value", "copies",
+        F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"),
+        F.col("_first.timestamp").alias("first_timestamp"),
+        F.col("_last.partition").alias("last_partition"), F.col("_last.offset").alias("last_offset"),
+        F.col("_last.timestamp").alias("last_timestamp"))

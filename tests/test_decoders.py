@@ -164,3 +164,18 @@ def test_every_record_decoded_or_quarantined(spark, data_root, table):
     assert decoded == expected
     quarantined = locations.location_decode_quarantine(spark, data_dir).count()
     assert quarantined + len(decoded) == records.count()
+
+
+def test_location_retransmissions_match_python(spark, sf001):
+    records = read_table(spark, sf001, "location_records").collect()
+    groups = {}
+    for r in records:
+        if r.value is None:
+            continue
+        key = (None if r.key is None else bytes(r.key), bytes(r.value))
+        groups.setdefault(key, []).append((r.timestamp, r.partition, r.offset))
+    expected = {k: (len(v), min(v)[1:], max(v)[1:]) for k, v in groups.items() if len(v) >= 2}
+    got = {(None if r.key is None else bytes(r.key), bytes(r.value)):
+           (r.copies, (r.first_partition, r.first_offset), (r.last_partition, r.last_offset))
+           for r in locations.location_retransmissions(spark, sf001).collect()}
+    assert got == expected and len(got) > 0
