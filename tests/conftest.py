@@ -14,7 +14,8 @@ os.environ.setdefault("PYTHONPATH", str(ROOT))
 def spark():
     from fleetlens.session import build_session
 
-    session = build_session("local[4]", app_name="fleetlens-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="fleetlens-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "4g"})
     yield session
     session.stop()
 
