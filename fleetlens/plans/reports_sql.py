@@ -52,6 +52,10 @@ SELECT seq, arrival_ts, line,
 FROM n
 """
 
+# UTC hour and day of a timestamp, whatever the session time zone.
+_HOUR = "make_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600000000)"
+_DAY = "CAST(make_timestamp(epoch_us(arrival_ts) // 86400000000 * 86400000000) AS DATE)"
+
 _REPORTS = f"WITH classified AS ({CLASSIFIED_REPORT_LINES_SQL}), " \
            "reports AS (SELECT seq, arrival_ts, terminal_id, gps_time, lat, lon " \
            "FROM classified WHERE outcome = 'decoded') "
@@ -62,27 +66,27 @@ MALFORMED_REPORT_LINES_SQL = (f"WITH classified AS ({CLASSIFIED_REPORT_LINES_SQL
                               "SELECT seq, arrival_ts, line FROM classified WHERE outcome = 'malformed'")
 
 REPORT_OUTCOMES_PER_HOUR_SQL = (f"WITH classified AS ({CLASSIFIED_REPORT_LINES_SQL}) "
-                                "SELECT date_trunc('hour', arrival_ts) AS hour_start, outcome, "
+                                f"SELECT {_HOUR} AS hour_start, outcome, "
                                 "count(*) AS lines FROM classified GROUP BY ALL")
 
-REPORTS_PER_TERMINAL_HOUR_SQL = _REPORTS + """
-SELECT terminal_id, date_trunc('hour', arrival_ts) AS hour_start, count(*) AS reports,
+REPORTS_PER_TERMINAL_HOUR_SQL = _REPORTS + f"""
+SELECT terminal_id, {_HOUR} AS hour_start, count(*) AS reports,
        min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS last_arrival_ts
 FROM reports GROUP BY ALL"""
 
-DISTINCT_TERMINALS_PER_HOUR_SQL = _REPORTS + """
-SELECT date_trunc('hour', arrival_ts) AS hour_start, count(DISTINCT terminal_id) AS terminals
+DISTINCT_TERMINALS_PER_HOUR_SQL = _REPORTS + f"""
+SELECT {_HOUR} AS hour_start, count(DISTINCT terminal_id) AS terminals
 FROM reports GROUP BY ALL"""
 
 LATE_REPORTS_SQL = _REPORTS + """
 SELECT seq, terminal_id, arrival_ts, gps_time, epoch_ms(arrival_ts) - gps_time AS delay_ms
 FROM reports WHERE gps_time > 0 AND epoch_ms(arrival_ts) - gps_time > 120000"""
 
-TOP_REPORTING_TERMINALS_SQL = _REPORTS + """
+TOP_REPORTING_TERMINALS_SQL = _REPORTS + f"""
 SELECT * FROM (
   SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY reports DESC, terminal_id) AS INTEGER) AS rank,
          terminal_id, reports
-  FROM (SELECT CAST(arrival_ts AS DATE) AS day, terminal_id, count(*) AS reports FROM reports GROUP BY ALL)
+  FROM (SELECT {_DAY} AS day, terminal_id, count(*) AS reports FROM reports GROUP BY ALL)
 ) WHERE rank <= 10"""
 
 REPORT_RETRANSMISSIONS_SQL = """

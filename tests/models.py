@@ -1,4 +1,4 @@
-"""Plain sequential models used as brute-force references in tests."""
+"""Plain sequential models the tests compare the Spark jobs with."""
 
 from __future__ import annotations
 

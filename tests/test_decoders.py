@@ -10,7 +10,8 @@ from fleetlens.sources.tables import read_table
 
 TS = datetime(2026, 3, 2, 1, 0, 0)
 
-# Report lines and the expected outcome and (terminal_id, gps_time, lat, lon).
+# Made-up report lines for the test, some deliberately broken, with the
+# expected outcome and (terminal_id, gps_time, lat, lon).
 JSON_CASES = [
     ('{"tId":7,"gpsTime":100,"lat":1,"lon":2}', "decoded", (7, 100, 1, 2)),
     ('{"tId":7,"extra":true}', "decoded", (7, 0, 0, 0)),
@@ -106,6 +107,7 @@ VARINT_CASES = [
     (encode([(1, 0, -1)]), (-1, 0, 0, 0)),
 ]
 
+# Made-up, deliberately corrupted message values.
 VARINT_BAD = [
     None,
     bytes.fromhex("08"),

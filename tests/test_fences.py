@@ -19,6 +19,7 @@ def fence_frame(spark, rows):
 
 
 def test_active_fence_cases(spark):
+    # Made-up fence rows, including broken geometry text.
     table = fence_frame(spark, [
         (7, 1, 5, 0, 1, '[{"dataSn":2},{"dataSn":1}]'),
         (8, 1, 5, 1, 1, "[]"),
@@ -61,6 +62,7 @@ def parse(line):
 
 
 def test_probe_cases(spark):
+    # Made-up probe lines, including deliberately invalid ones.
     lines = ["7", "007", "+7", "7", "8", "9", "10", "99", "x", "7.0", "", " 7", "7\r", "-0",
              "9223372036854775807", "9223372036854775808", "１２", "1,1"]
     df = spark.createDataFrame([(i, TS, l) for i, l in enumerate(lines)],

@@ -19,6 +19,7 @@ T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
 def make_reports(spark, arrivals, terminal=7):
+    """Made-up reports of one terminal at the given arrival offsets (seconds)."""
     rows = [(i + 1, T0 + timedelta(seconds=s), terminal, 100 + i, i, -i)
             for i, s in enumerate(arrivals)]
     return spark.createDataFrame(
