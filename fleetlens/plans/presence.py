@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import MICROS, utc_date
 from fleetlens.operators.intervals import bucket_of, interval_buckets, split_by_day
+from fleetlens.operators.prefix import running_sum
 from fleetlens.operators.presence import (
     annotate_presence,
     final_pending,
@@ -82,18 +83,30 @@ def terminal_daily_online_seconds(spark: SparkSession, data_dir: str) -> DataFra
 def online_terminal_count_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of online terminals at the start of each UTC minute.
 
-    Each session contributes the minute starts m with online_ts <= m <
-    offline_ts; a terminal's sessions are disjoint, so counting rows counts
-    distinct terminals.
+    A terminal counts at minute start m when online_ts <= m < offline_ts.
+    Each session adds +1 at its first minute start and -1 after its last,
+    and a blocked running sum over the minute axis turns the changes into
+    counts: two rows per session instead of one per online minute.  A
+    terminal's sessions are disjoint, so the count is of distinct
+    terminals.
     """
     sessions = report_sessions(spark, data_dir)
     minute = F.lit(60 * MICROS)
     first = F.ceil(F.unix_micros("online_ts") / minute)
     last = F.floor((F.unix_micros("offline_ts") - F.lit(1)) / minute)
-    minutes = sessions.where(last >= first).select(
-        "terminal_id", F.explode(F.sequence(first, last)).alias("_m"))
-    return (minutes.groupBy("_m").agg(F.count(F.lit(1)).alias("online"))
-            .select(F.timestamp_micros(F.col("_m") * minute).alias("minute_start"), "online"))
+    spans = sessions.select(first.alias("a"), last.alias("b")).where(F.col("b") >= F.col("a"))
+    deltas = (spans.select(F.col("a").alias("m"), F.lit(1).alias("d"))
+              .unionByName(spans.select((F.col("b") + 1).alias("m"), F.lit(-1).alias("d")))
+              .groupBy("m").agg(F.sum("d").alias("d")))
+    bounds = spans.agg(F.min("a"), F.max("b")).first()
+    if bounds[0] is None:
+        return spark.createDataFrame([], "minute_start timestamp, online bigint")
+    axis = spark.range(bounds[0], bounds[1] + 1).select(F.col("id").alias("m"))
+    series = axis.join(deltas, "m", "left").select("m", F.coalesce("d", F.lit(0)).alias("d"))
+    counts = running_sum(series, "m", "d", "online")
+    return counts.where(F.col("online") > 0).select(
+        F.timestamp_micros(F.col("m") * minute).alias("minute_start"),
+        F.col("online").cast("long").alias("online"))
 
 
 def online_at(sessions: DataFrame, as_of) -> DataFrame:

@@ -150,3 +150,36 @@ def test_threshold_five_on_whole_table(spark, sf001):
     got = {r.seq: (r.upload_count, r.online) for r in annotated.select("seq", "upload_count", "online").collect()}
     assert got == counts
     assert presence_sessions(annotated).count() == len(sessions)
+
+
+def test_online_count_per_minute_matches_sessions(spark, sf001):
+    spans = plans.report_sessions(spark, sf001).select(
+        F.unix_micros("online_ts").alias("a"), F.unix_micros("offline_ts").alias("b")).collect()
+    expected = {}
+    for r in spans:
+        m = -(-r.a // 60_000_000)
+        while m * 60_000_000 < r.b:
+            expected[m] = expected.get(m, 0) + 1
+            m += 1
+    got = {r.m: r.online for r in plans.online_terminal_count_per_minute(spark, sf001).select(
+        (F.unix_micros("minute_start") / 60_000_000).cast("long").alias("m"), "online").collect()}
+    assert got == expected
+
+
+def test_daily_online_seconds_match_sessions(spark, sf001):
+    spans = plans.report_sessions(spark, sf001).select(
+        "terminal_id", F.unix_micros("online_ts").alias("a"), F.unix_micros("offline_ts").alias("b")).collect()
+    day = 86_400_000_000
+    expected = {}
+    for r in spans:
+        d = r.a // day
+        while d * day < r.b:
+            overlap = min(r.b, (d + 1) * day) - max(r.a, d * day)
+            if overlap > 0:
+                seconds, sessions = expected.get((r.terminal_id, d), (0, 0))
+                expected[(r.terminal_id, d)] = (seconds + overlap, sessions + 1)
+            d += 1
+    got = {(r.terminal_id, r.d): (round(r.online_seconds * 1e6), r.sessions) for r in
+           plans.terminal_daily_online_seconds(spark, sf001).select(
+               "terminal_id", F.unix_date("day").alias("d"), "online_seconds", "sessions").collect()}
+    assert got == expected
