@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import MICROS, utc_date
 from fleetlens.operators.intervals import bucket_of, interval_buckets, split_by_day
-from fleetlens.operators.prefix import running_sum
 from fleetlens.operators.presence import (
     annotate_presence,
     final_pending,
@@ -84,10 +83,12 @@ def online_terminal_count_per_minute(spark: SparkSession, data_dir: str) -> Data
     """Number of online terminals at the start of each UTC minute.
 
     A terminal counts at minute start m when online_ts <= m < offline_ts.
-    Each session adds +1 at its first minute start and -1 after its last,
-    and a blocked running sum over the minute axis turns the changes into
-    counts: two rows per session instead of one per online minute.  A
-    terminal's sessions are disjoint, so the count is of distinct
+    Each session adds +1 at its first minute start and -1 after its last;
+    the changes are summed per minute (a table no longer than the minutes
+    of the data's time span, whatever the number of sessions), a running
+    sum over it gives the count between consecutive change minutes, and
+    only those intervals with terminals online are expanded to minutes.
+    A terminal's sessions are disjoint, so the count is of distinct
     terminals.
     """
     sessions = report_sessions(spark, data_dir)
@@ -95,18 +96,17 @@ def online_terminal_count_per_minute(spark: SparkSession, data_dir: str) -> Data
     first = F.ceil(F.unix_micros("online_ts") / minute)
     last = F.floor((F.unix_micros("offline_ts") - F.lit(1)) / minute)
     spans = sessions.select(first.alias("a"), last.alias("b")).where(F.col("b") >= F.col("a"))
-    deltas = (spans.select(F.col("a").alias("m"), F.lit(1).alias("d"))
-              .unionByName(spans.select((F.col("b") + 1).alias("m"), F.lit(-1).alias("d")))
-              .groupBy("m").agg(F.sum("d").alias("d")))
-    bounds = spans.agg(F.min("a"), F.max("b")).first()
-    if bounds[0] is None:
-        return spark.createDataFrame([], "minute_start timestamp, online bigint")
-    axis = spark.range(bounds[0], bounds[1] + 1).select(F.col("id").alias("m"))
-    series = axis.join(deltas, "m", "left").select("m", F.coalesce("d", F.lit(0)).alias("d"))
-    counts = running_sum(series, "m", "d", "online")
-    return counts.where(F.col("online") > 0).select(
-        F.timestamp_micros(F.col("m") * minute).alias("minute_start"),
-        F.col("online").cast("long").alias("online"))
+    changes = (spans.select(F.col("a").alias("m"), F.lit(1).alias("d"))
+               .unionByName(spans.select((F.col("b") + 1).alias("m"), F.lit(-1).alias("d")))
+               .groupBy("m").agg(F.sum("d").alias("d")))
+    axis = Window.orderBy("m")
+    levels = changes.select(
+        "m", F.sum("d").over(axis.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("online"),
+        F.lead("m").over(axis).alias("next_m"))
+    minutes = levels.where(F.col("online") > 0).select(
+        F.explode(F.sequence(F.col("m"), F.col("next_m") - 1)).alias("m"), "online")
+    return minutes.select(F.timestamp_micros(F.col("m") * minute).alias("minute_start"),
+                          F.col("online").cast("long").alias("online"))
 
 
 def online_at(sessions: DataFrame, as_of) -> DataFrame:
