@@ -189,3 +189,22 @@ def latest_positions(reports: DataFrame) -> DataFrame:
 def latest_terminal_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's latest position (greatest GPS time)."""
     return latest_positions(read_reports(spark, data_dir))
+
+
+def write_report_tables(spark: SparkSession, source_dir: str, decoded_table: str,
+                        quarantine_table: str) -> tuple[int, int]:
+    """Decode ``report_lines`` once and write decoded reports and quarantined lines.
+
+    The classified lines are persisted for the two writes, so the text is
+    parsed once; a lost cached block is recomputed from the source.
+    Returns the (decoded, quarantined) row counts written.
+    """
+    classified = classify_lines(read_table(spark, source_dir, "report_lines")).persist()
+    try:
+        decoded = classified.where(F.col("outcome") == DECODED).select(*REPORT_COLUMNS)
+        quarantined = classified.where(F.col("outcome") == MALFORMED).select("seq", "arrival_ts", "line")
+        decoded.write.mode("overwrite").parquet(decoded_table)
+        quarantined.write.mode("overwrite").parquet(quarantine_table)
+        return (spark.read.parquet(decoded_table).count(), spark.read.parquet(quarantine_table).count())
+    finally:
+        classified.unpersist()

@@ -181,3 +181,10 @@ def test_location_retransmissions_match_python(spark, sf001):
            (r.copies, (r.first_partition, r.first_offset), (r.last_partition, r.last_offset))
            for r in locations.location_retransmissions(spark, sf001).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_report_tables_job_writes_both_outputs(spark, sf001, tmp_path):
+    decoded, quarantined = reports.write_report_tables(
+        spark, sf001, str(tmp_path / "reports"), str(tmp_path / "quarantine"))
+    assert decoded == reports.decode_json_reports(spark, sf001).count()
+    assert quarantined == reports.report_decode_quarantine(spark, sf001).count()
