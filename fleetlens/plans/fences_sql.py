@@ -8,3 +8,46 @@ WITH changes AS (SELECT DISTINCT ON (change_id) * FROM area_fence_changes)
 SELECT area_id, count(*) AS changes, min(changed_at) AS first_changed_at,
        max(changed_at) AS last_changed_at, arg_max(op, (changed_at, change_id)) AS last_op
 FROM changes GROUP BY area_id"""
+
+# Active, valid fences: del_flag = 0, required fields set, and geometry that
+# is blank or a JSON array of objects whose point values are integers.
+ACTIVE_FENCE_IDS_SQL = r"""
+SELECT area_id FROM (
+  SELECT area_id, area_type, last_update_time, area_prop,
+         regexp_replace(area_data, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS x
+  FROM area_fence WHERE del_flag = 0
+) WHERE area_type IS NOT NULL AND last_update_time IS NOT NULL AND area_prop IS NOT NULL
+  AND (x IS NULL OR x = '' OR (
+        json_valid(x) AND json_type(x) = 'ARRAY'
+        AND coalesce(list_bool_and(list_transform(json_extract(x, '$[*]'), lambda e:
+              json_type(e) = 'OBJECT'
+              AND coalesce(json_type(e, '$.dataSn') IN ('NULL', 'BIGINT', 'UBIGINT')
+                           AND TRY_CAST(e ->> '$.dataSn' AS INTEGER) IS NOT NULL
+                           OR json_type(e, '$.dataSn') = 'NULL', true)
+              AND coalesce(json_type(e, '$.longitude') IN ('BIGINT', 'UBIGINT')
+                           AND TRY_CAST(e ->> '$.longitude' AS INTEGER) IS NOT NULL
+                           OR json_type(e, '$.longitude') = 'NULL', true)
+              AND coalesce(json_type(e, '$.latitude') IN ('BIGINT', 'UBIGINT')
+                           AND TRY_CAST(e ->> '$.latitude' AS INTEGER) IS NOT NULL
+                           OR json_type(e, '$.latitude') = 'NULL', true)
+              AND coalesce(json_type(e, '$.radiusLength') IN ('BIGINT', 'UBIGINT')
+                           AND TRY_CAST(e ->> '$.radiusLength' AS INTEGER) IS NOT NULL
+                           OR json_type(e, '$.radiusLength') = 'NULL', true)
+              AND coalesce(json_type(e, '$.dataStatus') IN ('BIGINT', 'UBIGINT')
+                           AND TRY_CAST(e ->> '$.dataStatus' AS BIGINT) IS NOT NULL
+                           OR json_type(e, '$.dataStatus') = 'NULL', true))), true)))
+"""
+
+_ACTIVE = f"WITH active AS ({ACTIVE_FENCE_IDS_SQL}), " \
+          "entries AS (SELECT area_id, terminal_id FROM area_fence_whitelist WHERE del_flg = 0) "
+
+FENCE_WHITELIST_PAIRS_SQL = _ACTIVE + "SELECT * FROM entries WHERE area_id IN (SELECT area_id FROM active)"
+
+WHITELIST_ORPHANS_SQL = _ACTIVE + """
+SELECT area_id, terminal_id,
+       CASE WHEN area_id IN (SELECT area_id FROM area_fence) THEN 'not_active' ELSE 'no_fence' END AS reason
+FROM entries WHERE area_id IS NULL OR area_id NOT IN (SELECT area_id FROM active)"""
+
+FENCE_WHITELIST_COUNTS_SQL = _ACTIVE + """
+SELECT a.area_id, count(DISTINCT e.terminal_id) AS terminals, count(e.area_id) AS entries
+FROM active a LEFT JOIN entries e ON a.area_id = e.area_id GROUP BY a.area_id"""
