@@ -9,17 +9,16 @@ SELECT area_id, count(*) AS changes, min(changed_at) AS first_changed_at,
        max(changed_at) AS last_changed_at, arg_max(op, (changed_at, change_id)) AS last_op
 FROM changes GROUP BY area_id"""
 
-# Active, valid fences: del_flag = 0, required fields set, and geometry that
-# is blank or a JSON array of objects whose point values are integers.
-ACTIVE_FENCE_IDS_SQL = r"""
-SELECT area_id FROM (
-  SELECT area_id, area_type, last_update_time, area_prop,
-         regexp_replace(area_data, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS x
-  FROM area_fence WHERE del_flag = 0
-) WHERE area_type IS NOT NULL AND last_update_time IS NOT NULL AND area_prop IS NOT NULL
-  AND (x IS NULL OR x = '' OR (
-        json_valid(x) AND json_type(x) = 'ARRAY'
-        AND coalesce(list_bool_and(list_transform(json_extract(x, '$[*]'), lambda e:
+# Fence rows with del_flag = 0 and two checks: the required fields are set,
+# and the geometry is blank or a JSON array of objects whose point values
+# are integers.
+CHECKED_FENCES_SQL = r"""
+SELECT area_id, area_data, x,
+       area_type IS NOT NULL AND last_update_time IS NOT NULL AND area_prop IS NOT NULL AS fields_ok,
+       CASE WHEN x IS NULL OR x = '' THEN true
+            WHEN NOT json_valid(x) THEN false
+            WHEN json_type(x) <> 'ARRAY' THEN false
+            ELSE coalesce(list_bool_and(list_transform(json_extract(x, '$[*]'), lambda e:
               json_type(e) = 'OBJECT'
               AND coalesce(json_type(e, '$.dataSn') IN ('NULL', 'BIGINT', 'UBIGINT')
                            AND TRY_CAST(e ->> '$.dataSn' AS INTEGER) IS NOT NULL
@@ -35,9 +34,38 @@ SELECT area_id FROM (
                            OR json_type(e, '$.radiusLength') = 'NULL', true)
               AND coalesce(json_type(e, '$.dataStatus') IN ('BIGINT', 'UBIGINT')
                            AND TRY_CAST(e ->> '$.dataStatus' AS BIGINT) IS NOT NULL
-                           OR json_type(e, '$.dataStatus') = 'NULL', true))), true)))
+                           OR json_type(e, '$.dataStatus') = 'NULL', true))), true) END AS geometry_ok
+FROM (
+  SELECT area_id, area_type, last_update_time, area_prop, area_data,
+         regexp_replace(area_data, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS x
+  FROM area_fence WHERE del_flag = 0
+)
 """
 
+ACTIVE_FENCE_IDS_SQL = f"SELECT area_id FROM ({CHECKED_FENCES_SQL}) WHERE fields_ok AND geometry_ok"
+
+FENCE_GEOMETRY_QUARANTINE_SQL = f"""
+SELECT area_id, CASE WHEN NOT fields_ok THEN 'null_field' ELSE 'bad_geometry' END AS reason, area_data
+FROM ({CHECKED_FENCES_SQL}) WHERE NOT (fields_ok AND geometry_ok)"""
+
+FENCE_POINTS_SQL = f"""
+WITH pts AS (
+  SELECT area_id, CASE WHEN x IS NOT NULL AND x <> '' THEN json_extract(x, '$[*]') END AS points
+  FROM ({CHECKED_FENCES_SQL}) WHERE fields_ok AND geometry_ok
+)
+SELECT area_id, CAST(i AS INTEGER) AS pos,
+       coalesce(TRY_CAST(points[i + 1] ->> '$.dataSn' AS INTEGER), 0) AS data_sn,
+       coalesce(TRY_CAST(points[i + 1] ->> '$.longitude' AS INTEGER), 0) AS longitude,
+       coalesce(TRY_CAST(points[i + 1] ->> '$.latitude' AS INTEGER), 0) AS latitude,
+       coalesce(TRY_CAST(points[i + 1] ->> '$.radiusLength' AS INTEGER), 0) AS radius_length,
+       coalesce(TRY_CAST(points[i + 1] ->> '$.dataStatus' AS BIGINT), 0) AS data_status
+FROM pts, range(coalesce(len(points), 0)) AS r(i)"""
+
+FENCE_BOUNDING_BOXES_SQL = f"""
+SELECT area_id, count(*) AS points, min(latitude) AS min_lat, max(latitude) AS max_lat,
+       min(longitude) AS min_lon, max(longitude) AS max_lon, max(radius_length) AS max_radius
+FROM ({FENCE_POINTS_SQL}) GROUP BY area_id"""
+
 _ACTIVE = f"WITH active AS ({ACTIVE_FENCE_IDS_SQL}), " \
           "entries AS (SELECT area_id, terminal_id FROM area_fence_whitelist WHERE del_flg = 0) "
 
