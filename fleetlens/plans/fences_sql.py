@@ -79,3 +79,19 @@ FROM entries WHERE area_id IS NULL OR area_id NOT IN (SELECT area_id FROM active
 FENCE_WHITELIST_COUNTS_SQL = _ACTIVE + """
 SELECT a.area_id, count(DISTINCT e.terminal_id) AS terminals, count(e.area_id) AS entries
 FROM active a LEFT JOIN entries e ON a.area_id = e.area_id GROUP BY a.area_id"""
+
+# The fence table after every change: the last distinct change of a fence
+# in (changed_at, change_id) order replaces the dump row or removes it.
+FENCES_AFTER_CHANGES_SQL = """
+WITH changes AS (SELECT DISTINCT ON (change_id) * FROM area_fence_changes),
+last AS (
+  SELECT area_id, arg_max(struct_pack(op := op, area_type := area_type, last_update_time := last_update_time,
+                                      del_flag := del_flag, area_prop := area_prop, area_data := area_data),
+                          (changed_at, change_id)) AS v
+  FROM changes GROUP BY area_id
+)
+SELECT area_id, area_type, last_update_time, del_flag, area_prop, area_data
+FROM area_fence WHERE area_id NOT IN (SELECT area_id FROM last)
+UNION ALL
+SELECT area_id, v.area_type, v.last_update_time, v.del_flag, v.area_prop, v.area_data
+FROM last WHERE v.op <> 'delete'"""

@@ -55,3 +55,19 @@ PENDING_TERMINALS_SQL = _RUNS + """
 SELECT terminal_id, arg_max(upload_count, idx) AS pending_count, max(arrival_ts) AS last_arrival_ts,
        arg_max(seq, idx) AS last_seq
 FROM counted GROUP BY terminal_id HAVING arg_max(upload_count >= 2, idx) = false"""
+
+TERMINAL_ACTIVITY_SUMMARY_SQL = _RUNS + """
+SELECT c.terminal_id, count(*) AS reports,
+       count(DISTINCT CAST(make_timestamp(epoch_us(c.arrival_ts) // 86400000000 * 86400000000) AS DATE)) AS days,
+       coalesce(any_value(s.sessions), 0) AS sessions, coalesce(any_value(s.online_seconds), 0.0) AS online_seconds,
+       min(c.arrival_ts) AS first_arrival_ts, max(c.arrival_ts) AS last_arrival_ts
+FROM counted c LEFT JOIN (
+  SELECT terminal_id, count(*) AS sessions,
+         sum(epoch_us(offline_ts) - epoch_us(online_ts)) / 1000000.0 AS online_seconds
+  FROM sessions GROUP BY terminal_id) s USING (terminal_id)
+GROUP BY c.terminal_id"""
+
+ONLINE_AT_LAST_ARRIVAL_SQL = _RUNS + """
+SELECT terminal_id, online_ts AS online_since, online_seq, gps_time, lat, lon FROM sessions
+WHERE online_ts <= (SELECT max(arrival_ts) FROM report_lines)
+  AND offline_ts > (SELECT max(arrival_ts) FROM report_lines)"""
