@@ -95,3 +95,9 @@ FROM area_fence WHERE area_id NOT IN (SELECT area_id FROM last)
 UNION ALL
 SELECT area_id, v.area_type, v.last_update_time, v.del_flag, v.area_prop, v.area_data
 FROM last WHERE v.op <> 'delete'"""
+
+# The fence table at the default moment of the as-of query, 2026-03-03 12:00 UTC.
+FENCES_AS_OF_DEFAULT_SQL = FENCES_AFTER_CHANGES_SQL.replace(
+    "SELECT DISTINCT ON (change_id) * FROM area_fence_changes",
+    "SELECT DISTINCT ON (change_id) * FROM area_fence_changes "
+    "WHERE epoch_us(changed_at) <= epoch_us(TIMESTAMPTZ '2026-03-03 12:00:00+00')")

@@ -71,3 +71,9 @@ ONLINE_AT_LAST_ARRIVAL_SQL = _RUNS + """
 SELECT terminal_id, online_ts AS online_since, online_seq, gps_time, lat, lon FROM sessions
 WHERE online_ts <= (SELECT max(arrival_ts) FROM report_lines)
   AND offline_ts > (SELECT max(arrival_ts) FROM report_lines)"""
+
+ONLINE_STATE_LOOKUPS_SQL = _RUNS + """
+SELECT q.lookup_id, q.terminal_id, q.asked_at, s.online_ts AS online_since, s.online_seq,
+       s.gps_time, s.lat, s.lon
+FROM state_lookups q JOIN sessions s
+  ON q.terminal_id = s.terminal_id AND s.online_ts <= q.asked_at AND s.offline_ts > q.asked_at"""
