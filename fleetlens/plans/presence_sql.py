@@ -77,3 +77,12 @@ SELECT q.lookup_id, q.terminal_id, q.asked_at, s.online_ts AS online_since, s.on
        s.gps_time, s.lat, s.lon
 FROM state_lookups q JOIN sessions s
   ON q.terminal_id = s.terminal_id AND s.online_ts <= q.asked_at AND s.offline_ts > q.asked_at"""
+
+DAILY_ONLINE_SECONDS_SQL = _RUNS + """
+, spans AS (SELECT terminal_id, epoch_us(online_ts) AS a, epoch_us(offline_ts) AS b FROM sessions)
+SELECT terminal_id, CAST(make_timestamp(d * 86400000000) AS DATE) AS day,
+       sum(least(b, (d + 1) * 86400000000) - greatest(a, d * 86400000000)) / 1000000.0 AS online_seconds,
+       count(*) AS sessions
+FROM spans, range(a // 86400000000, (b - 1) // 86400000000 + 1) AS r(d)
+WHERE least(b, (d + 1) * 86400000000) - greatest(a, d * 86400000000) > 0
+GROUP BY terminal_id, d"""
