@@ -82,8 +82,11 @@ def bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 def words_of(texts: pa.StringArray, lower: bool = False) -> Words:
     """The words of each text; ``lower`` turns A-Z to a-z first."""
     data, bounds = bytes_of(texts)
-    if lower:
-        data = _LOWER[data]
+    return split_words(_LOWER[data] if lower else data, bounds)
+
+
+def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """The words of texts given as bytes and the bounds of each text."""
     inside = np.append(~_SPACE[data], False)
     cut = np.zeros(len(data) + 1, bool)  # a text starts here, or the last one ends
     cut[bounds] = True
@@ -109,3 +112,9 @@ def list_column(arrays: list[np.ndarray], dtype: type) -> pa.ListArray:
     """A list column with one array of numbers for each row."""
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, dtype), *arrays]).astype(dtype))
+
+
+def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of a figure of each word or byte over each text's range of them."""
+    sums = np.append(0, np.cumsum(flags))
+    return sums[bounds[1:]] - sums[bounds[:-1]]
