@@ -14,21 +14,20 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.words import list_column, slices
 from fleetlens.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
-# Texts are encoded about this many bytes at a time, and a worker remembers
-# the pieces of this many words.
-SLICE_BYTES = 8_000_000
-KNOWN_WORDS = 600_000
+# A worker remembers the pieces of this many words, and encodes so many at once.
+KNOWN_WORDS = 400_000
+WORDS_AT_ONCE = 20_000
 
 
 def message_fields(message: bytes) -> dict[int, list]:
@@ -161,11 +160,14 @@ class Encoder:
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.forget()
         new = [w for w in words if w not in self.known]
-        coded = self.processor.encode(new, num_threads=1)
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        sizes = np.fromiter(map(len, coded), np.int64, len(new))
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.int32, sizes.sum()))
-        self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes))
+        ids, sizes = [self.ids], [np.diff(self.first)]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            coded = self.processor.encode(new[start:start + WORDS_AT_ONCE], num_threads=1)
+            sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+            ids.append(np.fromiter(chain.from_iterable(coded), np.int32, sizes[-1].sum()))
+        self.ids = np.concatenate(ids)
+        self.first = np.cumsum(np.append(0, np.concatenate(sizes)))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
@@ -209,23 +211,12 @@ def model_path(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *arrays]))
-
-
-def slices(texts: pa.StringArray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Bounds of consecutive runs of texts that begin in the same ``most`` bytes."""
-    at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // most
-    cuts = np.flatnonzero(np.diff(at)) + 1
-    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]) if len(texts) else iter(())
-
-
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Ids of every document's pieces, and each piece's span in the source.
+    """Ids of every document's pieces, each piece's span in the source, and the way back.
 
-    Returns doc_id, ids, starts and ends; spans count the UTF-8 bytes of
-    ``text``, and an inserted prefix has an empty span at the start.  A null
+    Returns doc_id, ids, starts, ends and decoded, the text that the library
+    decodes from the ids.  Spans count the UTF-8 bytes of ``text``, and an
+    inserted prefix has an empty span at the start.  A null
     or empty text has no pieces.  Repeated rows are each encoded; other
     columns are ignored.
     """
@@ -239,29 +230,15 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             for start, end in slices(texts):
                 part = texts.slice(start, end - start)
                 ids = encoder.encode(part)
-                spans = [encoder.spans(text, own) for text, own in zip(part.to_pylist(), ids)]
+                spans = [encoder.spans(text.as_py(), own) for text, own in zip(part, ids)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, end - start), _lists(ids),
-                     _lists([s for s, _ in spans]), _lists([e for _, e in spans])],
-                    names=["doc_id", "ids", "starts", "ends"])
+                    [batch.column("doc_id").slice(start, end - start), list_column(ids, np.int32),
+                     list_column([s for s, _ in spans], np.int32), list_column([e for _, e in spans], np.int32),
+                     pa.array([encoder.processor.decode(own.tolist()) for own in ids], pa.string())],
+                    names=["doc_id", "ids", "starts", "ends", "decoded"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        encoded, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
-
-
-def decoded_text(spark: SparkSession, ids: Column, model_file: str) -> Column:
-    """The text that the library decodes from an array of ids."""
-    name = model_path(spark, model_file)
-
-    @F.pandas_udf("string")
-    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from sentencepiece import SentencePieceProcessor
-
-        processor = SentencePieceProcessor(model_file=SparkFiles.get(name))
-        for part in parts:
-            yield pd.Series([processor.decode(own.tolist()) for own in part], dtype=object)
-
-    return decode(ids)
+        encoded, "doc_id long, ids array<int>, starts array<int>, ends array<int>, decoded string")
 
 
 def documents_as_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
@@ -275,5 +252,5 @@ def documents_as_pieces(spark: SparkSession, data_dir: str, model_file: str | No
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(spark, F.col("ids"), model_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("source_bytes"))
