@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.sources.tables import read_table
 
 # Wanted shares are the present ones to this power, which lifts small groups.
-EVENNESS = 0.8
+EVENNESS = 0.9
 # Values of an attribute with shares of their own; the rest are one group.
 MOST_VALUES = 100
 REST = "(rest)"

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.llm.words import Words, run_hashes, run_of_words, slices, words_of
 from fleetlens.session import shared_dir
@@ -124,8 +125,8 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed = np.bincount(words.text_of()[gone], minlength=len(texts))
                 texts = _without(texts, words, gone, removed)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), texts, pa.array(counts), pa.array(removed)],
-                ["doc_id", "text", "n_words", "n_removed"])
+                [part.column("doc_id"), texts, pa.array(counts), pa.array(removed), part.column("others")],
+                ["doc_id", "text", "n_words", "n_removed", "others"])
 
 
 def _without(texts: pa.StringArray, words: Words, gone: np.ndarray, removed: np.ndarray) -> pa.StringArray:
@@ -142,7 +143,7 @@ def _without(texts: pa.StringArray, words: Words, gone: np.ndarray, removed: np.
     return pa.array(out, pa.string())
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
     """Cut from each document what a document with a smaller doc_id already has.
 
     A word goes when one of the 50-word windows over it also starts in a
@@ -150,10 +151,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     text (what is left, with its white space), n_words and n_removed.  A
     null text is empty; texts of fewer than 50 words stay whole, and so do
     passages that only one document repeats.  Rows with equal doc_id count
-    as one document.  Other columns are ignored.
+    as one document.  Columns named in ``others`` are passed on, the rest not.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    whole = docs.select("doc_id", text, F.struct(F.lit(0).alias("none"), *others).alias("others"))
+    docs = docs.select("doc_id", text)
     blocks = docs.mapInArrow(_index_rows, "doc_id long, anchor long, block long").distinct().checkpoint()
     index = blocks.groupBy("anchor", "block").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     copied = (blocks.join(index.filter("first_doc < last_doc"), ["anchor", "block"]).filter("doc_id > first_doc")
@@ -170,11 +173,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     found = (windows.join(firsts, ["anchor", "window"]).filter("doc_id > first_doc")
              .groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
     repeats = copied.join(found, "doc_id", "full").checkpoint()
-    cut = "doc_id long, text string, n_words long, n_removed long"
-    touched = _only_some(docs, repeats).join(repeats, "doc_id", "left")
+    cut = StructType([*StructType.fromDDL("doc_id long, text string, n_words long, n_removed long"), whole.schema["others"]])
     none = F.lit(None).cast("array<long>")
-    whole = _only_some(docs, repeats, "left_anti").select("doc_id", "text", none.alias("blocks"), none.alias("windows"))
-    return touched.mapInArrow(_cut_rows, cut).unionByName(whole.mapInArrow(_cut_rows, cut))
+    touched = _only_some(whole, repeats).join(repeats, "doc_id", "left")
+    rest = _only_some(whole, repeats, "left_anti").withColumns({"blocks": none, "windows": none})
+    return touched.mapInArrow(_cut_rows, cut).unionByName(rest.mapInArrow(_cut_rows, cut)).select(
+        "doc_id", "text", "n_words", "n_removed", *(f"others.{name}" for name in others))
 
 
 def _only_some(docs: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
