@@ -136,6 +136,7 @@ def _without(texts: pa.StringArray, words: Words, gone: np.ndarray, removed: np.
         own = slice(words.first[i], words.first[i + 1])
         starts, lost, source = words.starts[own], gone[own], out[i].encode()
         starts = starts - words.starts[own.start] + len(source) - len(source.lstrip(b" \t\n\v\f\r"))
+        starts[0] = 0
         edges = np.flatnonzero(np.diff(np.concatenate([[True], lost, [True]]).astype(np.int8)))
         ends = np.append(starts, len(source))
         kept = b"".join(source[ends[a]:ends[b]] for a, b in zip(edges[::2], edges[1::2]))
