@@ -47,9 +47,12 @@ def classify_fences(fences: DataFrame) -> DataFrame:
     cols = fences.columns
     text = F.col("_geo_text")
     staged = fences.select(*cols, json_trim(F.col("area_data")).alias("_geo_text"))
-    parsed = F.struct(F.from_json(text, "array<map<string,string>>").alias("_pts"))
-    staged = staged.select(*cols, "_geo_text", F.inline(F.array(parsed)))
-    pts = F.col("_pts")
+    # The empty list at the end is only met there when the text is one whole JSON value.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), "array<array<map<string,string>>>",
+                         {"allowSingleQuotes": "false"})
+    staged = staged.select(*cols, "_geo_text", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    whole = (F.size("_parsed") == 2) & (F.size(F.col("_parsed")[1]) == 0)
+    pts = F.when(whole, F.col("_parsed")[0])
     blank = F.coalesce(text == F.lit(""), F.lit(True))
 
     def point_ok(p: Column) -> Column:
@@ -63,7 +66,7 @@ def classify_fences(fences: DataFrame) -> DataFrame:
         return F.struct(*[F.coalesce(_number(p.getItem(key), dtype), F.lit(0).cast(dtype)).alias(name)
                           for key, name, dtype in POINT_FIELDS])
 
-    geometry_ok = blank | (text.startswith("[") & text.endswith("]") & pts.isNotNull()
+    geometry_ok = blank | (text.startswith("[") & pts.isNotNull()
                            & F.forall(pts, point_ok))
     null_field = (F.col("area_type").isNull() | F.col("last_update_time").isNull()
                   | F.col("area_prop").isNull())

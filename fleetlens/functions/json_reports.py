@@ -36,14 +36,13 @@ REPORT_FIELDS = (
     ("lon", "lon", "int"),
 )
 
+# A second array element closes the text: it is only met where it stands
+# when the text before it is one whole JSON value.
+_CLOSING = ',{"_end":"1"}]'
 _JSON_WS = "^[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z"
 _INTEGER_TEXT = "^[+-]?[0-9]+\\z"
-_CORRUPT = "_corrupt_record"
-# The text is lower-cased before parsing, so these keys match any case.
-_PARSE_SCHEMA = ", ".join(f"{key.lower()} string" for key, _, _ in REPORT_FIELDS) + f", {_CORRUPT} string"
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -58,16 +57,21 @@ def json_trim(line: Column) -> Column:
     return F.regexp_replace(line, _JSON_WS, "")
 
 
+def _last_value(entries: Column, key: str) -> Column:
+    """Value of the last entry whose key matches, ignoring case."""
+    named = F.filter(entries, lambda entry: F.lower(entry["key"]) == key.lower())
+    return F.try_element_at(named, F.lit(-1))["value"]
+
+
 def classify_reports(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``outcome`` and the report fields to every line.
 
     ``outcome`` is 'decoded', 'dropped' or 'malformed'; ``terminal_id``,
     ``gps_time``, ``lat`` and ``lon`` are NULL unless decoded.
 
-    The trimmed text is lower-cased and parsed once into a struct of the
-    four keys (as text) plus a corrupt-record column; Jackson keeps JSON
-    numbers in their literal text, other keys are skipped without being
-    materialised, and a repeated key keeps its last value.
+    The trimmed text is parsed once, as the first element of an array whose
+    second is known, so broken JSON and text after the object show.  Numbers
+    keep their literal text, and a repeated key its last value.
     """
     cols = lines.columns
     text = F.col("_text")
@@ -75,13 +79,14 @@ def classify_reports(lines: DataFrame, line: str = "line") -> DataFrame:
     # Expanding the parsed struct with a generator materialises it once per
     # line: later filters on the outcome stay above the Generate instead of
     # being inlined (and the JSON re-parsed) at every field reference.
-    parsed = F.from_json(F.lower(text), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    staged = staged.select(*cols, "_text", F.inline(F.array(parsed)))
-    ok = (text.startswith("{") & text.endswith("}") & F.col(_CORRUPT).isNull()
-          & ~F.coalesce(text == F.lit(""), F.lit(True)))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(_CLOSING)), "array<map<string,string>>", _PARSE_OPTIONS)
+    staged = staged.select(*cols, "_text", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
+    entries = F.map_entries(F.col("_parsed")[0])
+    ok = F.coalesce(text.startswith("{") & (F.size("_parsed") == 2) & F.col("_parsed")[0].isNotNull()
+                    & (F.col("_parsed")[1]["_end"] == "1"), F.lit(False))
     values = []
     for key, name, dtype in REPORT_FIELDS:
-        raw = F.col(key.lower())
+        raw = _last_value(entries, key)
         number = F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast(dtype))
         ok = ok & (raw.isNull() | number.isNotNull())
         values.append((name, F.coalesce(number, F.lit(0).cast(dtype))))

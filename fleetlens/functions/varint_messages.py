@@ -5,23 +5,26 @@ A location message has field 1 terminal_id int64, 2 gps_date int64,
 mapping from field number to (column name, "int64" | "int32" | "uint64").
 
 Rules: missing fields are 0 (an empty value is all zeros); unknown
-fields of any valid wire type are skipped; field order does not matter
-and a repeated field keeps its last value; int32 takes the low 32 bits of
-the varint as a signed value.  A NULL value, a truncated or over-long
-varint, a bad tag, field number 0, an unsupported wire type, or a layout
-field sent with a non-varint wire type makes the record malformed.
-
-Decoding runs as an Arrow-batched pandas UDF: the per-message loop is a
-small helper, while Spark partitions, filters and shuffles the records.
+fields of any valid wire type, groups included, are skipped; field order
+does not matter and a repeated field keeps its last value; int32 takes the
+low 32 bits of the varint as a signed value.  A NULL value, a truncated or
+over-long varint, a field number of 0 or above 2^29 - 1, an unmatched group,
+or a layout field sent with a non-varint wire type makes the record
+malformed, and so does a uint64 that a signed column can't hold.
+
+A whole Arrow batch is decoded at once: every step reads the next field of
+all records that have one, so the number of steps follows the fields of the
+longest message and not the number of records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from fleetlens.functions.shipping import ship_by_value
 
@@ -36,112 +39,96 @@ LOCATION_LAYOUT: dict[int, tuple[str, str]] = {
 }
 
 _SPARK_TYPES = {"int64": "bigint", "uint64": "bigint", "int32": "int"}
-
-
-class MalformedMessage(ValueError):
-    """The bytes are not a well-formed message of the layout."""
-
-
-def _varint(buf: bytes, pos: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    while True:
-        if pos >= len(buf):
-            raise MalformedMessage("truncated varint")
-        byte = buf[pos]
-        pos += 1
-        result |= (byte & 0x7F) << shift
-        if byte < 0x80:
-            return result & 0xFFFFFFFFFFFFFFFF, pos
-        shift += 7
-        if shift >= 70:
-            raise MalformedMessage("varint longer than 10 bytes")
-
-
-def _convert(value: int, kind: str) -> int:
-    if kind == "int32":
-        value &= 0xFFFFFFFF
-        return value - (1 << 32) if value >= (1 << 31) else value
-    if kind == "int64":
-        return value - (1 << 64) if value >= (1 << 63) else value
-    if kind == "uint64":
-        if value >= (1 << 63):
-            raise MalformedMessage("uint64 beyond the signed 64-bit range")
+_MAX_GROUPS = 100  # groups within groups
+_VARINT, _FIXED64, _BYTES, _GROUP_START, _GROUP_END, _FIXED32 = range(6)
+
+
+class _Cursors:
+    """A read position in each message of a batch; a bad read marks the message."""
+
+    def __init__(self, values: pa.BinaryArray):
+        _, bounds, data = values.buffers()
+        bounds = np.frombuffer(bounds, np.int32)[values.offset:values.offset + len(values) + 1].astype(np.int64)
+        self.data = np.append(np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), np.uint8(0))
+        self.at, self.ends = bounds[:-1].copy(), bounds[1:]
+        self.ok = values.is_valid().to_numpy(zero_copy_only=False).copy()
+
+    def varint(self, rows: np.ndarray, longest: int = 10) -> np.ndarray:
+        """Read a varint of each row; rows that turn out bad get 0."""
+        value = np.zeros(len(rows), np.uint64)
+        open_ = np.arange(len(rows))
+        for shift in range(0, 7 * longest, 7):
+            own = rows[open_]
+            inside = self.at[own] < self.ends[own]
+            self.ok[own[~inside]] = False
+            open_, own = open_[inside], own[inside]
+            byte = self.data[self.at[own]]
+            value[open_] |= (byte & 127).astype(np.uint64) << np.uint64(shift)
+            self.at[own] += 1
+            open_ = open_[byte >= 128]
+            if not len(open_):
+                break
+        self.ok[rows[open_]] = False
         return value
-    raise ValueError(f"unsupported field type {kind!r}")
-
-
-def decode_message(buf: bytes | None, layout: Mapping[int, tuple[str, str]]) -> dict[int, int]:
-    """Decode one message into {field number: value}; raises on bad bytes."""
-    if buf is None:
-        raise MalformedMessage("null value")
-    values = {number: 0 for number in layout}
-    pos = 0
-    end = len(buf)
-    while pos < end:
-        tag, pos = _varint(buf, pos)
-        number, wire = tag >> 3, tag & 7
-        if number == 0:
-            raise MalformedMessage("field number 0")
-        if wire == 0:
-            value, pos = _varint(buf, pos)
-            if number in layout:
-                values[number] = value
-            continue
-        if number in layout:
-            raise MalformedMessage(f"field {number} is not a varint")
-        if wire == 1:
-            pos += 8
-        elif wire == 5:
-            pos += 4
-        elif wire == 2:
-            length, pos = _varint(buf, pos)
-            pos += length
-        else:
-            raise MalformedMessage(f"unsupported wire type {wire}")
-        if pos > end:
-            raise MalformedMessage("field runs past the end")
-    return {number: _convert(values[number], kind) for number, (_, kind) in layout.items()}
-
-
-def _decode_batch(values: pd.Series, layout: Mapping[int, tuple[str, str]]) -> pd.DataFrame:
-    names = [name for name, _ in layout.values()]
-    ok = []
-    columns: dict[str, list] = {name: [] for name in names}
-    for buf in values:
-        try:
-            decoded = decode_message(None if buf is None else bytes(buf), layout)
-        except MalformedMessage:
-            ok.append(False)
-            for name in names:
-                columns[name].append(None)
-            continue
-        ok.append(True)
-        for number, (name, _) in layout.items():
-            columns[name].append(decoded[number])
-    out = {"ok": pd.Series(ok, dtype="bool")}
-    for number, (name, kind) in layout.items():
-        dtype = "Int32" if kind == "int32" else "Int64"
-        out[name] = pd.Series(columns[name], dtype=dtype)
-    return pd.DataFrame(out)
-
-
-def message_decoder(layout: Mapping[int, tuple[str, str]] = LOCATION_LAYOUT):
-    """A pandas UDF: BINARY -> struct<ok BOOLEAN, <layout fields>>."""
-    layout = dict(layout)
-    schema = "ok boolean, " + ", ".join(
-        f"{name} {_SPARK_TYPES[kind]}" for name, kind in layout.values())
 
-    @pandas_udf(schema)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        return _decode_batch(values, layout)
-
-    return decode
+    def skip(self, rows: np.ndarray, sizes: np.ndarray | int) -> None:
+        room = (self.ends[rows] - self.at[rows]).astype(np.uint64)
+        self.ok[rows[np.asarray(sizes, np.uint64) > room]] = False
+        self.at[rows] += np.minimum(np.asarray(sizes, np.uint64), room).astype(np.int64)
+
+
+def decode_messages(values: pa.BinaryArray, layout: Mapping[int, tuple[str, str]]) -> pa.StructArray:
+    """Decode all messages: ``ok`` and the layout's fields, null where not ok."""
+    cursors = _Cursors(values)
+    fields = {number: np.zeros(len(values), np.uint64) for number in layout}
+    depth = np.zeros(len(values), np.int64)
+    groups = np.zeros((len(values), 1), np.uint64)  # numbers of the groups that are open
+    while len(rows := np.flatnonzero(cursors.ok & (cursors.at < cursors.ends))):
+        tags = cursors.varint(rows, longest=5)
+        numbers, wires = tags >> np.uint64(3), tags & np.uint64(7)
+        known = np.isin(numbers, np.array(list(layout), np.uint64)) & (depth[rows] == 0)
+        cursors.ok[rows[(numbers == 0) | (numbers >= 1 << 29) | (wires > _FIXED32) | known & (wires != _VARINT)]] = False
+        going = cursors.ok[rows]
+        rows, numbers, wires, known = rows[going], numbers[going], wires[going], known[going]
+        whole = cursors.varint(rows[wires == _VARINT])
+        for number in layout:
+            here = (numbers == number) & known
+            fields[number][rows[here]] = whole[here[wires == _VARINT]]
+        cursors.skip(rows[wires == _FIXED64], 8)
+        cursors.skip(rows[wires == _FIXED32], 4)
+        long = rows[wires == _BYTES]
+        cursors.skip(long, cursors.varint(long))
+        starts, ends = wires == _GROUP_START, wires == _GROUP_END
+        if starts.any():
+            opened = rows[starts]
+            if depth[opened].max() + 1 >= groups.shape[1]:
+                groups = np.pad(groups, ((0, 0), (0, groups.shape[1])))
+            groups[opened, depth[opened]] = numbers[starts]
+            depth[opened] += 1
+            cursors.ok[opened[depth[opened] > _MAX_GROUPS]] = False
+        if ends.any():
+            closed = rows[ends]
+            matched = (depth[closed] > 0) & (groups[closed, depth[closed] - 1] == numbers[ends])
+            cursors.ok[closed[~matched]] = False
+            depth[closed[matched]] -= 1
+    ok = cursors.ok & (depth == 0)
+    for number, (_, kind) in layout.items():
+        if kind == "uint64":
+            ok &= fields[number] < 1 << 63
+    columns = [pa.array(ok)]
+    for number, (_, kind) in layout.items():
+        signed = fields[number].astype(np.uint32).view(np.int32) if kind == "int32" else fields[number].view(np.int64)
+        columns.append(pa.array(signed, mask=~ok))
+    return pa.StructArray.from_arrays(columns, names=["ok", *(name for name, _ in layout.values())])
 
 
 def decode_value(value: Column, layout: Mapping[int, tuple[str, str]] = LOCATION_LAYOUT) -> Column:
-    """Struct column with ``ok`` and the decoded fields of ``value``."""
-    return message_decoder(layout)(value)
+    """Struct column with ``ok`` and the decoded fields of a BINARY column."""
+    layout = dict(layout)
+    schema = "ok boolean, " + ", ".join(f"{name} {_SPARK_TYPES[kind]}" for name, kind in layout.values())
 
+    @arrow_udf(schema)
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_messages(values, layout)
 
-__all__ = ["LOCATION_LAYOUT", "MalformedMessage", "decode_message", "decode_value", "message_decoder"]
+    return decode(value)

@@ -24,7 +24,6 @@ from fleetlens.operators.fence_history import (
     poll_ts,
     state_as_of,
 )
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.prefix import running_sum
 from fleetlens.sources.tables import read_table
 from fleetlens.functions.timeutil import MICROS
@@ -180,7 +179,7 @@ def active_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _active_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcast_if_small(active_fences(spark, data_dir).select("area_id"))
+    return active_fences(spark, data_dir).select("area_id")
 
 
 def fence_whitelist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +191,7 @@ def whitelist_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active whitelist entries naming no active fence, with the reason."""
     entries = active_whitelist(spark, data_dir)
     orphans = entries.join(_active_ids(spark, data_dir), "area_id", "left_anti")
-    known = broadcast_if_small(read_fences(spark, data_dir).select("area_id").distinct()
-                               .withColumn("_known", F.lit(True)))
+    known = read_fences(spark, data_dir).select("area_id").distinct().withColumn("_known", F.lit(True))
     tagged = orphans.join(known, "area_id", "left")
     reason = F.when(F.col("_known"), F.lit("not_active")).otherwise(F.lit("no_fence"))
     return tagged.select("area_id", "terminal_id", reason.alias("reason"))

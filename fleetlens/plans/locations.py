@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import utc_hour
 from fleetlens.functions.varint_messages import LOCATION_LAYOUT, decode_value
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.presence import annotate_presence, presence_sessions, sessions_to_events
 from fleetlens.plans.reports import read_reports
 from fleetlens.sources.tables import read_table
@@ -141,7 +140,7 @@ def location_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["_h1", "_h2", "_len"]
     repeated = (records.select(*fingerprint).groupBy(*keys).count()
                 .where(F.col("count") >= 2).drop("count"))
-    candidates = records.select("*", *fingerprint).join(broadcast_if_small(repeated), keys, "left_semi")
+    candidates = records.select("*", *fingerprint).join(repeated, keys, "left_semi")
     order = F.struct("timestamp", "partition", "offset")
     grouped = candidates.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"), F.min(order).alias("_first"), F.max(order).alias("_last"))

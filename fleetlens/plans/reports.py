@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.json_reports import DECODED, MALFORMED, classify_reports
 from fleetlens.functions.timeutil import epoch_millis, utc_date, utc_hour
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.topk import top_k
 from fleetlens.sources.tables import read_table
 
@@ -145,7 +144,7 @@ def report_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["_h1", "_h2", "_len"]
     repeated = (lines.select(*fingerprint).groupBy(*keys).count()
                 .where(F.col("count") >= 2).drop("count"))
-    candidates = lines.select("*", *fingerprint).join(broadcast_if_small(repeated), keys, "left_semi")
+    candidates = lines.select("*", *fingerprint).join(repeated, keys, "left_semi")
     order = F.struct("arrival_ts", "seq")
     grouped = candidates.groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"),

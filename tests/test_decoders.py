@@ -1,10 +1,14 @@
+import random
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
+from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+from google.protobuf.message import DecodeError
 from pyspark.sql import functions as F
 
 from fleetlens.functions.json_reports import classify_reports
-from fleetlens.functions.varint_messages import LOCATION_LAYOUT, MalformedMessage, decode_message
+from fleetlens.functions.varint_messages import LOCATION_LAYOUT, decode_messages
 from fleetlens.plans import locations, reports
 from fleetlens.sources.tables import read_table
 
@@ -40,6 +44,14 @@ JSON_CASES = [
     ('{"tId":99999999999999999999}', "malformed", None),
     ('{"tId":7} trailing', "malformed", None),
     ('{"tId":007}', "malformed", None),
+    ('{"tId":NULL}', "malformed", None),
+    ('{"tId":7,"on":True}', "malformed", None),
+    ('{"tId":7,"p":"C:\\Temp"}', "malformed", None),
+    ('{"tId":7}{"tId":8}', "malformed", None),
+    ('{"tId":7},{"tId":8}', "malformed", None),
+    ('{"tId":7} x}', "malformed", None),
+    ("{'tId':7}", "malformed", None),
+    ('{"tId":7,"deep":{"tId":9,"list":[1,{"a":null}]},"Tid":8}', "decoded", (8, 0, 0, 0)),
 ]
 
 
@@ -105,6 +117,8 @@ VARINT_CASES = [
     (encode([(1, 0, 1), (5, 2, "plate".encode()), (6, 0, 99), (2, 0, 2)]), (1, 2, 0, 0)),
     (encode([(3, 0, (1 << 32) + 5)]), (0, 0, 5, 0)),
     (encode([(1, 0, -1)]), (-1, 0, 0, 0)),
+    (bytes.fromhex("2b2c"), (0, 0, 0, 0)),
+    (bytes.fromhex("2b08053308013408092c0807"), (7, 0, 0, 0)),
 ]
 
 # Made-up, deliberately corrupted message values.
@@ -118,16 +132,53 @@ VARINT_BAD = [
     bytes.fromhex("0f01"),
     bytes.fromhex("2a05aa"),
     bytes.fromhex("08ffffffffffffffffffff01"),
+    bytes.fromhex("80808080800100"),
+    bytes.fromhex("2b34"),
+    bytes.fromhex("2b"),
 ]
 
 
+@pytest.fixture(scope="module")
+def message_type():
+    """The location message as the protobuf runtime knows it."""
+    file = descriptor_pb2.FileDescriptorProto(name="location.proto", package="test", syntax="proto3")
+    message = file.message_type.add(name="Location")
+    field = descriptor_pb2.FieldDescriptorProto
+    types = {"int64": field.TYPE_INT64, "int32": field.TYPE_INT32}
+    for number, (name, kind) in LOCATION_LAYOUT.items():
+        message.field.add(name=name, number=number, type=types[kind], label=1)
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(file)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("test.Location"))
+
+
+def decoded_by_runtime(message_type, value):
+    """Fields by the protobuf runtime, which takes a field of another wire type for an unknown one."""
+    try:
+        message = message_type.FromString(value)
+    except (DecodeError, TypeError):
+        return None
+    return tuple(getattr(message, name) for name, _ in LOCATION_LAYOUT.values())
+
+
+def decode_all(values):
+    rows = decode_messages(pa.array([b"skipped", *values], pa.binary()).slice(1), LOCATION_LAYOUT).to_pylist()
+    return [tuple(row.values())[1:] if row["ok"] else None for row in rows]
+
+
 def test_varint_cases():
-    for value, expected in VARINT_CASES:
-        got = decode_message(value, LOCATION_LAYOUT)
-        assert tuple(got[n] for n in (1, 2, 3, 4)) == expected, value
-    for value in VARINT_BAD:
-        with pytest.raises(MalformedMessage):
-            decode_message(value, LOCATION_LAYOUT)
+    assert decode_all([value for value, _ in VARINT_CASES]) == [expected for _, expected in VARINT_CASES]
+    assert decode_all(VARINT_BAD) == [None] * len(VARINT_BAD)
+
+
+def test_random_bytes_decode_as_in_the_protobuf_runtime(message_type):
+    rng = random.Random(6)
+    # The runtime lets field number 0 pass inside groups, so small bytes and groups don't mix here.
+    fields, small, groups = [0x08, 0x10, 0x18, 0x20, 0x2A, 0x3D, 0x39, 0x80, 0xFF], [0, 1, 2], [0x2B, 0x2C, 0x33, 0x34]
+    values = [bytes(rng.choices(fields + more, k=rng.randint(0, 14))) for more in (small, groups) for _ in range(10_000)]
+    found = decode_all(values)
+    assert found == [decoded_by_runtime(message_type, value) for value in values]
+    assert sum(row is not None for row in found) > 1000
 
 
 def test_location_decode_in_spark(spark):
@@ -149,18 +200,16 @@ def test_location_decode_in_spark(spark):
 
 
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
-def test_every_record_decoded_or_quarantined(spark, data_root, table):
+def test_every_record_decoded_or_quarantined(spark, data_root, table, message_type):
     data_dir = str(data_root / table)
     records = read_table(spark, data_dir, "location_records")
     raw = {(r.partition, r.offset): (None if r.value is None else bytes(r.value)) for r in
            records.select("partition", "offset", "value").collect()}
     expected = {}
     for key, value in raw.items():
-        try:
-            got = decode_message(value, LOCATION_LAYOUT)
-            expected[key] = tuple(got[n] for n in (1, 2, 3, 4))
-        except MalformedMessage:
-            pass
+        fields = decoded_by_runtime(message_type, value)
+        if fields is not None:
+            expected[key] = fields
     decoded = {(r.source_partition, r.source_offset): (r.terminal_id, r.gps_date, r.latitude, r.longitude)
                for r in locations.decode_location_messages(spark, data_dir).collect()}
     assert decoded == expected

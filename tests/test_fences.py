@@ -30,6 +30,11 @@ def test_active_fence_cases(spark):
         (13, 1, 5, 0, 1, '[{"dataSn":1'),
         (14, 1, 5, 0, 1, '{"dataSn":1}'),
         (15, 1, 5, 0, 1, "   "),
+        (16, 1, 5, 0, 1, "[{'dataSn':1}]"),
+        (17, 1, 5, 0, 1, '[{"dataSn":1}] x]'),
+        (18, 1, 5, 0, 1, '[{"dataSn":1}][]'),
+        (19, 1, 5, 0, 1, '[{"dataSn":1}],[]'),
+        (20, 1, 5, 0, 1, "[[]]"),
     ])
     active = {r.area_id: r.area_data for r in fences.active_fence_rows(table).collect()}
     assert set(active) == {7, 10, 11, 15}
