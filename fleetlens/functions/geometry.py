@@ -30,7 +30,7 @@ OK = "ok"
 NULL_FIELD = "null_field"
 BAD_GEOMETRY = "bad_geometry"
 
-EARTH_RADIUS_M = 6_371_008.8
+EARTH_RADIUS_M = 6_371_000.0
 
 
 def _number(raw: Column, dtype: str) -> Column:
