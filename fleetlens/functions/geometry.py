@@ -77,9 +77,9 @@ def classify_fences(fences: DataFrame) -> DataFrame:
 
 
 def haversine_m(lat1_deg: Column, lon1_deg: Column, lat2_deg: Column, lon2_deg: Column) -> Column:
-    """Great-circle distance in metres between two points in degrees."""
+    """Great-circle distance in metres between two points in degrees, null without both."""
     lat1, lon1 = F.radians(lat1_deg), F.radians(lon1_deg)
     lat2, lon2 = F.radians(lat2_deg), F.radians(lon2_deg)
     a = (F.pow(F.sin((lat2 - lat1) / 2), 2)
          + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2))
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import utc_hour
 from fleetlens.functions.varint_messages import LOCATION_LAYOUT, decode_value
-from fleetlens.operators.presence import annotate_presence, presence_sessions, sessions_to_events
+from fleetlens.operators.presence import sessions_to_events
+from fleetlens.operators.presence_runs import presence_runs, sessions_of_runs
 from fleetlens.plans.reports import read_reports
 from fleetlens.sources.tables import read_table
 
@@ -116,10 +117,10 @@ def presence_from_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     offset.
     """
     reports = locations_to_reports(spark, data_dir)
-    annotated = annotate_presence(reports, order=("source_partition", "source_offset"))
+    runs = presence_runs(reports, order=("source_partition", "source_offset"))
     stored = (("gps_time", "gps_time"), ("lat", "lat"), ("lon", "lon"),
               ("online_partition", "source_partition"), ("online_offset", "source_offset"))
-    sessions = presence_sessions(annotated, stored=stored)
+    sessions = sessions_of_runs(runs, stored=stored)
     return sessions_to_events(
         sessions, stored=("gps_time", "lat", "lon", "online_partition", "online_offset"))
 

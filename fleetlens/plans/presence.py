@@ -1,9 +1,11 @@
 """Presence tables derived from the report-line stream.
 
-All of them share one batch presence scan
-(:func:`fleetlens.operators.presence.annotate_presence`) over the decoded
-reports, ordered per terminal by (arrival_ts, seq), with threshold 2 and
-a 60 s timeout; every deadline is taken to fire at the end of input.
+Decoded reports are taken per terminal by (arrival_ts, seq), with threshold
+2 and a 60 s timeout; every deadline is taken to fire at the end of input.
+Online periods come from runs of reports
+(:mod:`fleetlens.operators.presence_runs`); the counter of every single
+report, and other thresholds, from a scan of all reports
+(:func:`fleetlens.operators.presence.annotate_presence`).
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from fleetlens.functions.timeutil import MICROS, utc_date
 from fleetlens.operators.intervals import bucket_of, interval_buckets, split_by_day
 from fleetlens.operators.presence import (
     annotate_presence,
-    final_pending,
     presence_sessions as pair_sessions,
     sessions_to_events,
 )
+from fleetlens.operators.presence_runs import pending_after_runs, presence_runs, sessions_of_runs
 from fleetlens.plans.reports import read_reports
 from fleetlens.sources.tables import read_table
 
@@ -37,6 +39,8 @@ def annotated_reports(spark: SparkSession, data_dir: str, threshold: int = THRES
 
 def report_sessions(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD,
                     timeout_s: float = TIMEOUT_S) -> DataFrame:
+    if threshold == THRESHOLD:
+        return sessions_of_runs(presence_runs(read_reports(spark, data_dir), timeout_s=timeout_s), timeout_s=timeout_s)
     return pair_sessions(annotated_reports(spark, data_dir, threshold, timeout_s),
                          timeout_s=timeout_s)
 
@@ -67,7 +71,7 @@ def presence_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals left offline with a count that never expires."""
-    return final_pending(annotated_reports(spark, data_dir))
+    return pending_after_runs(presence_runs(read_reports(spark, data_dir), timeout_s=TIMEOUT_S))
 
 
 def terminal_daily_online_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,22 +162,18 @@ def online_state_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per terminal: reports, active UTC days, sessions, online seconds, first/last arrival.
 
-    Everything derives from one annotated (decoded once, materialized)
-    report table; each part is a map-side combined aggregation per
-    terminal, and the parts join one row per terminal.
+    Reports are first counted per terminal and day, then the days per terminal.
     """
-    annotated = annotated_reports(spark, data_dir)
-    days = (annotated.select("terminal_id", utc_date(F.col("arrival_ts")).alias("d")).distinct()
-            .groupBy("terminal_id").agg(F.count(F.lit(1)).alias("days")))
-    totals = annotated.groupBy("terminal_id").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.min("arrival_ts").alias("first_arrival_ts"),
-        F.max("arrival_ts").alias("last_arrival_ts"))
-    online = (pair_sessions(annotated, timeout_s=TIMEOUT_S).groupBy("terminal_id").agg(
+    totals = (read_reports(spark, data_dir).groupBy("terminal_id", utc_date(F.col("arrival_ts")).alias("day"))
+              .agg(F.count("*").alias("reports"), F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"))
+              .groupBy("terminal_id")
+              .agg(F.sum("reports").alias("reports"), F.count("*").alias("days"),
+                   F.min("first").alias("first_arrival_ts"), F.max("last").alias("last_arrival_ts")))
+    online = (report_sessions(spark, data_dir).groupBy("terminal_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         (F.sum(F.unix_micros("offline_ts") - F.unix_micros("online_ts"))
          / F.lit(float(MICROS))).alias("online_seconds")))
-    joined = totals.join(days, "terminal_id").join(online, "terminal_id", "left")
+    joined = totals.join(online, "terminal_id", "left")
     return joined.select(
         "terminal_id", "reports", "days",
         F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"),

@@ -11,6 +11,7 @@ from fleetlens.operators.presence import (
     presence_sessions,
     sessions_to_events,
 )
+from fleetlens.operators.presence_runs import pending_after_runs, presence_runs, sessions_of_runs
 from fleetlens.plans import presence as plans
 from fleetlens.plans.reports import read_reports
 from tests.models import presence_model
@@ -107,6 +108,23 @@ def test_odd_table_matches_sequential_model(spark, odd):
     _model_check(spark, odd, 3600)
 
 
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 600)), min_size=1, max_size=40), st.sampled_from([60, 7]))
+def test_runs_of_random_sequences_match_model(spark, reports, timeout_s):
+    rows = [(i + 1, T0 + timedelta(seconds=s), tid, 0, 0, 0) for i, (tid, s) in enumerate(reports)]
+    df = spark.createDataFrame(
+        rows, "seq long, arrival_ts timestamp, terminal_id long, gps_time long, lat int, lon int")
+    base = int(T0.timestamp() * 1e6)
+    _, sessions, pending = presence_model(
+        [(tid, base + s * 1_000_000, i + 1) for i, (tid, s) in enumerate(reports)], timeout_us=timeout_s * 1_000_000)
+    runs = presence_runs(df, timeout_s=timeout_s)
+    found = sessions_of_runs(runs, timeout_s=timeout_s).select(
+        "terminal_id", F.unix_micros("online_ts"), "online_seq", F.unix_micros("offline_ts"))
+    assert sorted(map(tuple, found.collect())) == sorted(sessions)
+    left = pending_after_runs(runs).select("terminal_id", "pending_count", F.unix_micros("last_arrival_ts"), "last_seq")
+    assert {r[0]: tuple(r)[1:] for r in left.collect()} == pending
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 400)), min_size=1, max_size=40),
        st.sampled_from([1, 7, 45, 3600]))
