@@ -58,19 +58,15 @@ def _message(terminal_id: int, status: str) -> str:
 class PresenceProcessor(StatefulProcessor):
     """Per-terminal presence state machine with a timer at the deadline."""
 
-    def __init__(self, threshold: int = 2, timeout_s: float = 60, event_time: bool = True,
-                 state_ttl_ms: int | None = None):
+    def __init__(self, threshold: int = 2, timeout_s: float = 60, event_time: bool = True):
         self.threshold = threshold
         self.timeout_us = int(round(timeout_s * 1_000_000))
         self.event_time = event_time
-        self.state_ttl_ms = state_ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        # A pending count never expires under the presence rules, so every
-        # terminal seen once keeps a state row; a TTL bounds that state at
-        # the price of forgetting old pending counts, hence opt-in.
-        self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA, self.state_ttl_ms)
+        # A pending count never expires, so every terminal seen once keeps a state row.
+        self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
 
     def _load(self) -> dict:
         if self.state.exists():
@@ -169,13 +165,12 @@ class PresenceJob:
 
 
 def presence_stream(reports: DataFrame, *, threshold: int = 2, timeout_s: float = 60,
-                    time_mode: str = "EventTime", watermark: str = "10 seconds",
-                    state_ttl_ms: int | None = None) -> DataFrame:
+                    time_mode: str = "EventTime", watermark: str = "10 seconds") -> DataFrame:
     """Streaming events from a streaming report DataFrame."""
     event_time = time_mode == "EventTime"
     if event_time:
         reports = reports.withWatermark("arrival_ts", watermark)
-    processor = PresenceProcessor(threshold, timeout_s, event_time, state_ttl_ms)
+    processor = PresenceProcessor(threshold, timeout_s, event_time)
     return reports.groupBy("terminal_id").transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=PRESENCE_EVENT, outputMode="Append",
         timeMode=time_mode)

@@ -49,9 +49,12 @@ def _decoded(classified: DataFrame) -> DataFrame:
         "timestamp", "terminal_id", "gps_date", "latitude", "longitude")
 
 
-def start_relay(spark: SparkSession, job: RelayJob, trigger: Trigger = Trigger(interval=CHECKPOINT_INTERVAL),
-                wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the relay; the checkpoint records source offsets every trigger."""
+def start_relay(spark: SparkSession, job: RelayJob, trigger: Trigger = Trigger(available_now=False, interval=CHECKPOINT_INTERVAL),
+                wait: bool | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the relay; the checkpoint records source offsets every trigger, by default every 5 s.
+
+    ``wait`` blocks until the query ends; by default only where the trigger ends it.
+    """
     records = log_stream(spark, job.source, bootstrap_servers=job.source_servers,
                          topic=job.source_topic, max_files_per_trigger=max_files_per_trigger)
     classified = classify_records(records)
@@ -77,7 +80,7 @@ def start_relay(spark: SparkSession, job: RelayJob, trigger: Trigger = Trigger(i
         batch.unpersist()
 
     writer = classified.writeStream.foreachBatch(deliver).option("checkpointLocation", job.checkpoint)
-    return run(trigger.apply(writer).start(), wait)
+    return run(trigger.apply(writer).start(), trigger.available_now if wait is None else wait)
 
 
 def read_relayed(spark: SparkSession, output_table: str) -> DataFrame:

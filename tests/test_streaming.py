@@ -1,5 +1,8 @@
 """Streaming jobs: restart from checkpoints, and stream results equal batch results."""
 
+from datetime import datetime, timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.presence import OFFLINE
@@ -87,21 +90,32 @@ def test_relay_resumes_and_equals_batch(spark, sf001, tmp_path):
 
 def test_word_count_stream_emits_closed_windows_once(spark, sf001, tmp_path):
     a, b = split_table(spark, sf001, "text_lines", "seq", tmp_path / "staged")
-    source = str(tmp_path / "in")
     for per_word, batch_fn in ((False, words.window_token_total), (True, words.window_word_count)):
-        table, cp = str(tmp_path / f"out{per_word}"), str(tmp_path / f"cp{per_word}")
-        if per_word is False:
-            stage(spark, a, source)
-        word_stream.start_word_count(spark, source, table, cp, per_word=per_word)
-        if per_word is False:
-            stage(spark, b, source)
-        word_stream.start_word_count(spark, source, table, cp, per_word=per_word)
-        streamed = spark.read.parquet(table)
+        root = tmp_path / f"job{per_word}"
+        job = word_stream.WordCountJob(*(str(root / name) for name in ("in", "counts", "late", "open", "cp")))
+        for part in (a, b):
+            stage(spark, part, job.source)
+            word_stream.start_word_count(spark, job, per_word=per_word)
+        streamed = word_stream.read_counts(spark, job)
         closed = streamed.agg(F.max("window_end")).first()[0]
         batch = batch_fn(spark, sf001).where(F.col("window_end") <= closed)
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_late_lines_are_kept_and_open_windows_wait_for_them(spark, tmp_path):
+    """Made-up lines: one comes for an open window, another after its window closed."""
+    job = word_stream.WordCountJob(*(str(tmp_path / name) for name in ("in", "counts", "late", "open", "cp")))
+    start = datetime(2026, 3, 2)
+    for lines in ([(1, 1, "a b"), (2, 12, "c")], [(3, 11, "d e"), (4, 3, "late"), (5, 30, "f")]):
+        rows = [(seq, start + timedelta(seconds=at), line) for seq, at, line in lines]
+        spark.createDataFrame(rows, "seq long, arrival_ts timestamp, line string").coalesce(1).write.mode(
+            "append").parquet(job.source)
+        word_stream.start_word_count(spark, job)
+    found = {((r.window_start - start).seconds, r.word, r.n) for r in word_stream.read_counts(spark, job).collect()}
+    assert found == {(0, "a", 2), (10, "d", 3)}
+    assert [r.line for r in spark.read.parquet(job.late_table).collect()] == ["late"]
+
+
 def test_merges_equal_batch_tables(spark, sf001, tmp_path):
     a, b = split_table(spark, sf001, "report_lines", "seq", tmp_path / "staged")
     source = str(tmp_path / "in")
@@ -159,11 +173,10 @@ def test_fence_lookup_stream_two_branches_and_refresh(spark, sf001, tmp_path):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_duplicate_active_ids_fail_the_lookup(spark, sf001):
-    doubled = fences.active_fences(spark, sf001).limit(3)
-    snapshots = fence_lookup.FenceSnapshots(lambda: doubled.unionByName(doubled))
-    try:
-        snapshots.current()
-    except fence_lookup.DuplicateFenceIds:
-        return
-    raise AssertionError("duplicate ids were accepted")
+def test_duplicate_active_ids_fail_the_lookup_or_are_all_written(spark, tmp_path):
+    doubled = spark.range(150).selectExpr("id as area_id").crossJoin(spark.range(2).select())
+    with pytest.raises(fence_lookup.DuplicateFenceIds):
+        fence_lookup.FenceSnapshots(lambda: doubled).current()
+    snapshots = fence_lookup.FenceSnapshots(lambda: doubled, duplicates_table=str(tmp_path / "doubled"))
+    assert snapshots.current()[1].count() == 150 == snapshots.duplicates
+    assert spark.read.parquet(str(tmp_path / "doubled")).select("area_id").distinct().count() == 150
