@@ -1,19 +1,22 @@
 """Landing raw line files and message-log records into raw tables.
 
-Both jobs are stateless: the file (or Kafka) source plus a checkpointed
-parquet file sink give exactly-once delivery, and a restart resumes from
-the offsets saved in the checkpoint.
+The jobs are stateless: the file (or Kafka) source plus a checkpointed
+parquet table give exactly-once delivery, and a restart resumes from the
+offsets saved in the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.session import new_run_dir
-from fleetlens.sources.streams import line_stream, log_stream
+from fleetlens.sources.streams import line_stream, log_stream, text_stream
 from fleetlens.sources.tables import table_glob
-from fleetlens.streaming.common import Trigger, run
+from fleetlens.streaming.common import Trigger, run, write_batch
+
+LINES_PER_BATCH = 1 << 40
 
 
 def start_line_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -26,6 +29,33 @@ def start_line_ingest(spark: SparkSession, source: str, table: str, checkpoint:
     return run(trigger.apply(writer).start(table), wait)
 
 
+def start_text_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
+                      trigger: Trigger = Trigger(), wait: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append every line of plain text files to ``table``, with a sequence and the time it was read.
+
+    ``seq`` has the batch in its upper bits and the line's place in the batch
+    below; within a file it rises with the lines.  A replayed batch replaces
+    its folder, so no line is lost or repeated.
+    """
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        # A task reads the blocks of files one after the other, each from its first line on.
+        rows = batch.withColumn("place", F.monotonically_increasing_id()).withColumn("arrival_ts", F.current_timestamp())
+        blocks = rows.groupBy("file", "block").agg(F.min("place").alias("start"), F.count("*").alias("lines"))
+        before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        files = blocks.groupBy("file").agg(F.sum("lines").alias("lines"))
+        earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file of the batch
+        files = files.select("file", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("file_start"))
+        blocks = blocks.select("file", "block", "start", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("block_start"))
+        seq = F.lit(batch_id * LINES_PER_BATCH) + F.col("file_start") + F.col("block_start") + F.col("place") - F.col("start")
+        write_batch(rows.join(blocks, ["file", "block"]).join(files, "file").select(seq.alias("seq"), "arrival_ts", "line"),
+                    table, batch_id)
+
+    writer = (text_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(deliver)
+              .option("checkpointLocation", checkpoint))
+    return run(trigger.apply(writer).start(), wait)
+
+
 def start_log_ingest(spark: SparkSession, table: str, checkpoint: str, *, source: str | None = None,
                      bootstrap_servers: str | None = None, topic: str | None = None,
                      trigger: Trigger = Trigger(), wait: bool = True,

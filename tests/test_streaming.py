@@ -47,6 +47,26 @@ def test_ingest_resumes_without_loss_or_repeats(spark, sf001, tmp_path):
     assert landed.exceptAll(original).count() == 0 and original.exceptAll(landed).count() == 0
 
 
+def test_plain_text_lands_byte_for_byte_once(spark, tmp_path):
+    """Made-up text files, one in several blocks; another comes after a restart."""
+    source, table, cp = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "cp")
+    source.mkdir()
+    files = {"a.txt": ["x\r", "", " y ", "ä\u2028b", "x\r"], "b.txt": [f"line {i} " + "z" * (i % 90) for i in range(9000)],
+             "c.txt": ["", "last"]}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        for names in (("a.txt", "b.txt"), ("c.txt",)):
+            for name in names:
+                (source / name).write_bytes(("\n".join(files[name]) + "\n").encode())
+            ingest.start_text_ingest(spark, str(source), table, cp)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    rows = spark.read.parquet(table).orderBy("seq").collect()
+    assert len({r.seq for r in rows}) == len(rows) and all(r.arrival_ts for r in rows)
+    assert [r.line for r in rows] == files["a.txt"] + files["b.txt"] + files["c.txt"]
+
+
 def test_presence_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     a, b = split_table(spark, sf001, "report_lines", "seq", tmp_path / "staged")
     source = str(tmp_path / "in")
