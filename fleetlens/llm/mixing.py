@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.session import shared_dir
 from fleetlens.sources.tables import read_table
 
 # Wanted shares are the present ones to this power, which lifts small groups.
@@ -71,14 +72,15 @@ def sampling_probabilities(docs: DataFrame, wanted: dict[str, dict[str, float]]
     repeated rows stay or go together.  Null or unlisted values, and those
     after the MOST_VALUES largest, form one group; a null text has no tokens.
     """
+    shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     described = docs.select("doc_id", "source", "lang", topic_of(text).alias("topic"),
-                            F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"))
+                            F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens")).checkpoint()
     shares: dict[str, dict[str, float]] = {}
     for name in ATTRIBUTES[:2]:
         if not (wanted or {}).get(name):
-            top = (docs.filter(F.col(name).isNotNull()).groupBy(name).agg(F.sum(F.length("text")).alias("size"))
-                   .orderBy(F.desc_nulls_last("size"), name).limit(MOST_VALUES).collect())
+            top = (described.filter(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("size"))
+                   .orderBy(F.desc("size"), name).limit(MOST_VALUES).collect())
             shares[name] = {row[name]: 0.0 for row in top}
     shares["topic"] = dict.fromkeys([*TOPICS, "general"], 0.0)
     shares |= {name: own for name, own in (wanted or {}).items() if own}
