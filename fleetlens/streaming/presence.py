@@ -5,11 +5,11 @@ struct (count, online flag, stored report, deadline) in the RocksDB state
 store and a timer at the deadline.  The rules are those of
 :mod:`fleetlens.operators.presence`:
 
-* ``EventTime`` mode (default) runs deadlines on arrival time: input of a
-  batch is sorted per terminal by (arrival_ts, seq), a gap of at least the
-  timeout emits the OFFLINE inside the batch, and a timer fires the
-  OFFLINE once the watermark passes the deadline.  Results equal the batch
-  scan for every deadline the watermark has passed.
+* ``EventTime`` mode (default) runs deadlines on arrival time.  Reports are
+  held in state until the watermark passes them and then taken in
+  (arrival_ts, seq) order, so files may hold them in any order; a gap of at
+  least the timeout, or the watermark past the deadline, emits the OFFLINE.
+  Results equal the batch query's for all that the watermark has passed.
 * ``ProcessingTime`` mode runs deadlines on the processing clock, the way
   a live deployment behaves; events then carry processing times.
 
@@ -48,6 +48,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_NAME = "presence"
 STATE_SCHEMA = ("upload_count long, online boolean, online_us long, gps_time long, lat int, "
                 "lon int, online_seq long, deadline_us long")
+HELD_SCHEMA = "t_us long, seq long, gps_time long, lat int, lon int"
 EVENT_COLUMNS = PRESENCE_EVENT.fieldNames()
 
 
@@ -67,6 +68,7 @@ class PresenceProcessor(StatefulProcessor):
         self.handle = handle
         # A pending count never expires, so every terminal seen once keeps a state row.
         self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
+        self.held = handle.getListState("held", HELD_SCHEMA)
 
     def _load(self) -> dict:
         if self.state.exists():
@@ -101,45 +103,69 @@ class PresenceProcessor(StatefulProcessor):
         frame["event_ts"] = pd.to_datetime(frame["event_ts"])
         return frame
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        tid = int(key[0])
-        batch = pd.concat(list(rows), ignore_index=True)
-        if self.event_time:
-            batch["t_us"] = batch["arrival_ts"].astype("datetime64[us]").astype("int64")
-        else:
-            batch["t_us"] = timerValues.getCurrentProcessingTimeInMs() * 1000
-        batch = batch.sort_values(["t_us", "seq"], kind="stable")
-        st = self._load()
-        old_deadline = st["deadline_us"] if st["online"] else None
+    def _take(self, tid: int, rows: list[tuple], st: dict) -> list[dict]:
+        """Apply reports (t_us, seq, gps_time, lat, lon) in order; returns the events."""
         events = []
-        for row in batch.itertuples(index=False):
-            t = int(row.t_us)
-            if st["online"] and t >= st["deadline_us"]:
-                events.append(self._event(tid, OFFLINE, st["deadline_us"], st))
-                st.update(upload_count=0, online=False, deadline_us=None)
+        for t, seq, gps_time, lat, lon in rows:
+            events += self._expire(tid, t, st)
             st["upload_count"] += 1
             if not st["online"] and st["upload_count"] == self.threshold:
-                st.update(online=True, online_us=t, gps_time=int(row.gps_time), lat=int(row.lat),
-                          lon=int(row.lon), online_seq=int(row.seq))
+                st.update(online=True, online_us=t, gps_time=gps_time, lat=lat, lon=lon, online_seq=seq)
                 events.append(self._event(tid, ONLINE, t, st))
             if st["online"]:
                 st["deadline_us"] = t + self.timeout_us
-        self._save(st, old_deadline)
-        if events:
-            yield self._frame(events)
+        return events
+
+    def _expire(self, tid: int, now_us: int, st: dict) -> list[dict]:
+        """The OFFLINE event if the deadline has come."""
+        if not st["online"] or now_us < st["deadline_us"]:
+            return []
+        event = self._event(tid, OFFLINE, st["deadline_us"], st)
+        st.update(upload_count=0, online=False, deadline_us=None)
+        return [event]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        tid = int(key[0])
+        now_us = None if self.event_time else timerValues.getCurrentProcessingTimeInMs() * 1000
+        taken = []
+        for frame in rows:
+            times = frame["arrival_ts"].astype("datetime64[us]").astype("int64")
+            part = [tuple(map(int, row)) for row in zip(times, *(frame[name] for name in ("seq", "gps_time", "lat", "lon")))]
+            if self.event_time:
+                self.held.appendList(part)
+                self.handle.registerTimer(math.ceil(min(part)[0] / 1000))
+            else:
+                taken += part
+        if taken:
+            st = self._load()
+            old_deadline = st["deadline_us"] if st["online"] else None
+            events = self._take(tid, [(now_us, *row[1:]) for row in sorted(taken)], st)
+            self._save(st, old_deadline)
+            if events:
+                yield self._frame(events)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         tid = int(key[0])
         st = self._load()
-        if not st["online"]:
-            return
-        expired_ms = expiredTimerInfo.getExpiryTimeInMs()
-        if math.ceil(st["deadline_us"] / 1000) > expired_ms:
-            return
-        event = self._event(tid, OFFLINE, st["deadline_us"], st)
-        st.update(upload_count=0, online=False, deadline_us=None)
-        self.state.clear()
-        yield self._frame([event])
+        old_deadline = st["deadline_us"] if st["online"] else None
+        events = []
+        if self.event_time:
+            now_us = timerValues.getCurrentWatermarkInMs() * 1000
+            rows = sorted(self.held.get()) if self.held.exists() else []
+            due = [row for row in rows if row[0] <= now_us]
+            events = self._take(tid, due, st)
+            if len(due) == len(rows):
+                self.held.clear()
+            elif due:
+                self.held.put(rows[len(due):])
+            if len(due) < len(rows):
+                self.handle.registerTimer(math.ceil(rows[len(due)][0] / 1000))
+        else:
+            now_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        events += self._expire(tid, now_us, st)
+        self._save(st, old_deadline)
+        if events:
+            yield self._frame(events)
 
     def close(self) -> None:
         pass

@@ -78,19 +78,31 @@ def test_presence_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     presence_stream.start_presence_job(spark, job)
     streamed = presence_stream.read_events(spark, job.events_table).select(EVENT_COLS)
     batch = presence.presence_events(spark, sf001).select(EVENT_COLS)
-    # Every streamed event is a batch event, each once.
-    assert streamed.exceptAll(batch).count() == 0
-    assert streamed.count() == streamed.distinct().count()
-    # The only batch events missing are OFFLINEs the watermark has not reached.
-    missing = batch.exceptAll(streamed).collect()
+    # The stream has come as far as the watermark, 10 s before the last report.
+    last = reports.read_reports(spark, sf001).agg(F.max("arrival_ts")).first()[0]
+    batch = batch.where(F.col("event_ts") <= F.lit(last - timedelta(seconds=10)))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     online_now = {r.terminal_id for r in presence_stream.read_online_state(spark, job).collect()}
-    assert all(r.status == OFFLINE for r in missing)
-    assert {r.terminal_id for r in missing} == online_now
+    open_ = batch.groupBy("terminal_id").agg(F.max_by("status", F.struct("event_ts", "status")).alias("status"))
+    assert online_now == {r.terminal_id for r in open_.where("status = 'ONLINE'").collect()}
     assert spark.read.parquet(job.quarantine_table).count() == \
         reports.report_decode_quarantine(spark, sf001).count()
     assert spark.read.text(job.notices_path).count() == streamed.count()
 
 
+def test_presence_stream_takes_reports_in_order_of_arrival(spark, tmp_path):
+    """Made-up reports spread over three files that are read one after the other."""
+    job = presence_stream.PresenceJob(*(str(tmp_path / name) for name in ("in", "events", "notices", "bad", "cp")))
+    start = datetime(2026, 3, 2)
+    for seqs in ({1: 10, 2: 18, 3: 0}, {4: 15, 5: 79}, {6: 500}):
+        rows = [(seq, start + timedelta(seconds=at), f'{{"tId":7,"lat":{seq}}}') for seq, at in seqs.items()]
+        spark.createDataFrame(rows, "seq long, arrival_ts timestamp, line string").coalesce(1).write.mode(
+            "append").parquet(job.source)
+        presence_stream.start_presence_job(spark, job, watermark="60 seconds")
+    events = presence_stream.read_events(spark, job.events_table).orderBy("event_ts").collect()
+    assert [(e.status, (e.event_ts - start).seconds, e.online_seq) for e in events] == [("ONLINE", 10, 1), ("OFFLINE", 78, 1)]
+
+
 def test_relay_resumes_and_equals_batch(spark, sf001, tmp_path):
     a, b = split_table(spark, sf001, "location_records", "offset", tmp_path / "staged")
     source = str(tmp_path / "in")
