@@ -149,7 +149,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         query, code, distance = nearest(values.view(np.uint64), ids, query_values.view(np.uint64), query_ids, k)
         return pa.table({"query_id": query_ids[query], "vec_id": ids[code], "distance": distance})
 
-    found = rows.groupBy("code_block", "query_block").cogroup(asked.groupBy("code_block", "query_block")).applyInArrow(
+    # A stated number of partitions keeps the searches apart, however small their input is.
+    spread = (2 * code_blocks * query_blocks, "code_block", "query_block")
+    rows, asked = (side.repartition(*spread).groupBy("code_block", "query_block") for side in (rows, asked))
+    found = rows.cogroup(asked).applyInArrow(
         search, "query_id long, vec_id long, distance long")
     best = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
