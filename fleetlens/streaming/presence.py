@@ -205,7 +205,7 @@ def presence_stream(reports: DataFrame, *, threshold: int = 2, timeout_s: float
 def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int = 2,
                        timeout_s: float = 60, time_mode: str = "EventTime",
                        watermark: str = "10 seconds", trigger: Trigger = Trigger(),
-                       wait: bool = True, drain: bool = False,
+                       wait: bool = True,
                        max_files_per_trigger: int | None = None
                        ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the presence query and its quarantine query; returns both."""
@@ -229,8 +229,8 @@ def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int
     qwriter = (quarantine.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", job.quarantine_checkpoint))
     quarantine_query = trigger.apply(qwriter).start(job.quarantine_table)
-    run(events_query, wait, drain)
-    run(quarantine_query, wait, drain)
+    run(events_query, wait)
+    run(quarantine_query, wait)
     return events_query, quarantine_query
 
 
@@ -250,15 +250,30 @@ def read_online_state(spark: SparkSession, job: PresenceJob) -> DataFrame:
         F.col("value.lat").alias("lat"), F.col("value.lon").alias("lon"))
 
 
-def presence_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_processing_time(spark: SparkSession, data_dir: str, timeout_s: float = 5) -> DataFrame:
     """Presence on the processing clock, replaying ``report_lines`` as a live stream.
 
-    Deadlines follow the wall clock of the processing, as a live
-    deployment runs them, so the events depend on when the job runs.
+    Deadlines follow the wall clock of the processing, as a live deployment
+    runs them, so the events depend on when the job runs.  The stored lines
+    come at once; the job runs on until every terminal's timer has fired.
     """
     work = new_run_dir(spark, "presence-processing-time")
     job = PresenceJob(table_glob(data_dir, "report_lines"), f"{work}/events", f"{work}/notices",
                       f"{work}/quarantine", f"{work}/checkpoint")
-    start_presence_job(spark, job, time_mode="ProcessingTime",
-                       trigger=Trigger(available_now=False, interval="1 second"), drain=True)
+    queries = start_presence_job(spark, job, timeout_s=timeout_s, time_mode="ProcessingTime",
+                                 trigger=Trigger(available_now=False, interval="1 second"), wait=False)
+    try:
+        online = None
+        while online != 0 and all(query.isActive for query in queries):
+            queries[0].awaitTermination(1)
+            if queries[0].lastProgress is not None and not queries[0].status["isDataAvailable"]:
+                change = F.when(F.col("status") == ONLINE, 1).otherwise(-1)
+                online = read_events(spark, job.events_table).agg(F.sum(change)).first()[0]
+                online = 0 if online is None else online
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
     return read_events(spark, job.events_table)

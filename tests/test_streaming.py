@@ -103,6 +103,15 @@ def test_presence_stream_takes_reports_in_order_of_arrival(spark, tmp_path):
     assert [(e.status, (e.event_ts - start).seconds, e.online_seq) for e in events] == [("ONLINE", 10, 1), ("OFFLINE", 78, 1)]
 
 
+def test_processing_clock_takes_terminals_offline(spark, sf001):
+    events = presence_stream.presence_processing_time(spark, sf001, timeout_s=3).collect()
+    spans = {}
+    for e in events:
+        spans.setdefault((e.terminal_id, e.online_seq), {})[e.status] = e.event_ts
+    counts = reports.read_reports(spark, sf001).groupBy("terminal_id").count().where("count > 1").count()
+    assert len(spans) == counts and all((span[OFFLINE] - span["ONLINE"]).seconds >= 3 for span in spans.values())
+
+
 def test_relay_resumes_and_equals_batch(spark, sf001, tmp_path):
     a, b = split_table(spark, sf001, "location_records", "offset", tmp_path / "staged")
     source = str(tmp_path / "in")
