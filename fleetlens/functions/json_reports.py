@@ -82,11 +82,15 @@ def classify_reports(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(_CLOSING)), "array<map<string,string>>", _PARSE_OPTIONS)
     staged = staged.select(*cols, "_text", F.inline(F.array(F.struct(parsed.alias("_parsed")))))
     entries = F.map_entries(F.col("_parsed")[0])
-    ok = F.coalesce(text.startswith("{") & (F.size("_parsed") == 2) & F.col("_parsed")[0].isNotNull()
-                    & (F.col("_parsed")[1]["_end"] == "1"), F.lit(False))
+    whole = (text.startswith("{") & (F.size("_parsed") == 2) & F.col("_parsed")[0].isNotNull()
+             & (F.col("_parsed")[1]["_end"] == "1"))
+    # For the same reason, each field's text is looked up once, by a second generator.
+    raw_values = [_last_value(entries, key).alias(f"_{name}") for key, name, _ in REPORT_FIELDS]
+    staged = staged.select(*cols, "_text", F.inline(F.array(F.struct(whole.alias("_whole"), *raw_values))))
+    ok = F.coalesce(F.col("_whole"), F.lit(False))
     values = []
-    for key, name, dtype in REPORT_FIELDS:
-        raw = _last_value(entries, key)
+    for _, name, dtype in REPORT_FIELDS:
+        raw = F.col(f"_{name}")
         number = F.when(raw.rlike(_INTEGER_TEXT), raw.try_cast(dtype))
         ok = ok & (raw.isNull() | number.isNotNull())
         values.append((name, F.coalesce(number, F.lit(0).cast(dtype))))
