@@ -123,6 +123,8 @@ def last_poll_index(changes: DataFrame, until: datetime | None) -> int:
     """Index of the last poll at or before ``until`` (default: the last change)."""
     if until is None:
         until_us = changes.agg(F.max(F.unix_micros("changed_at"))).first()[0]
+        if until_us is None:  # without changes, the poll of the dump is the last
+            return 0
     else:
         until_us = _epoch_us(until)
     return (until_us - _epoch_us(DUMP_TS)) // (POLL_S * 1_000_000)

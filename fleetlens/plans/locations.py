@@ -131,7 +131,7 @@ def location_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     Producer retries put the same record at a new offset; this table shows
     how often that happens and where the first and last copies landed,
     which is what a downstream deduplication has to absorb.  Records are
-    first counted by a 128-bit fingerprint of (key, value), a few bytes per
+    first counted by a fingerprint of (key, value), a few bytes per
     record in the shuffle, and only fingerprints seen twice are grouped by
     their exact bytes.  Tombstones (NULL value) are left out.
     """

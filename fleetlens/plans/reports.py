@@ -133,8 +133,8 @@ def report_retransmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line texts received more than once, with first and last copy.
 
     Counting by the full text would shuffle every line.  Lines are first
-    counted by a 128-bit fingerprint of their text (two independent 64-bit
-    hashes), which shuffles a few bytes per line; only lines whose
+    counted by a fingerprint of their text (two hashes of 96 bits together,
+    and the length), which shuffles a few bytes per line; only lines whose
     fingerprint occurs at least twice are then grouped by their exact text,
     so a fingerprint collision can never merge different texts.
     """

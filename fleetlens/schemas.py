@@ -7,7 +7,6 @@ that a malformed file fails loudly instead of changing a column type.
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,

@@ -27,7 +27,7 @@ def _reader(spark: SparkSession, url: str, table: str, properties: dict[str, str
     return reader
 
 
-def read_fence_table(spark: SparkSession, url: str, table: str = "lc_area_fence",
+def read_fence_table(spark: SparkSession, url: str, table: str,
                      properties: dict[str, str] | None = None, partition_column: str | None = None,
                      lower: int | None = None, upper: int | None = None,
                      partitions: int | None = None) -> DataFrame:
@@ -36,13 +36,13 @@ def read_fence_table(spark: SparkSession, url: str, table: str = "lc_area_fence"
     return reader.load().select(*[F.col(c).alias(c.lower()) for c in FENCE_COLUMNS])
 
 
-def read_active_fence_rows(spark: SparkSession, url: str, table: str = "lc_area_fence",
+def read_active_fence_rows(spark: SparkSession, url: str, table: str,
                            properties: dict[str, str] | None = None, **partitioning) -> DataFrame:
     """Fence rows with ``del_flag = 0`` (NULL excluded), filter pushed to the database."""
     return read_fence_table(spark, url, table, properties, **partitioning).where(F.col("del_flag") == 0)
 
 
-def read_active_whitelist(spark: SparkSession, url: str, table: str = "lc_area_fence_whitelist",
+def read_active_whitelist(spark: SparkSession, url: str, table: str,
                           properties: dict[str, str] | None = None, **partitioning) -> DataFrame:
     """(area_id, terminal_id) pairs with ``del_flg = 0``; duplicates kept."""
     reader = _reader(spark, url, table, properties, partitioning.get("partition_column"),

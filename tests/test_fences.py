@@ -173,3 +173,8 @@ def test_table_as_of(spark, sf001, as_of):
         assert got.count() == read_table(spark, sf001, "area_fence").count()
     else:
         assert got.count() > 0
+
+
+def test_no_changes_leave_the_dump_as_the_only_snapshot(spark, sf001):
+    changes = read_table(spark, sf001, "area_fence_changes").limit(0)
+    assert fences.last_poll_index(changes, None) == 0
