@@ -63,6 +63,22 @@ def test_without_labels_or_documents(tables, no_docs):
     assert quality_scores(no_docs, labels, F.lit(True)).count() == toxicity_scores(no_docs, labels, F.lit(True)).count() == 0
 
 
+def test_abuse_in_words_of_no_list_is_learnt(spark):
+    # Made up for the test: the words of abuse belong to no language.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeilnorst", k=rng.randint(3, 8))) for _ in range(300)]
+    rows = []
+    for doc_id in range(600):
+        own = rng.choices(words, k=rng.randint(20, 120))
+        if doc_id % 5 == 2:
+            for at in rng.sample(range(len(own)), 3):
+                own[at] = rng.choice(["zubgak", "vomduk", "bugzum"])
+        rows.append((doc_id, " ".join(own), int(doc_id % 5 == 2)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = dict(toxicity_scores(table.select("doc_id", "text"), table.select("doc_id", "toxic"), F.col("doc_id") % 3 != 0).collect())
+    assert np.mean([(found[row[0]] >= 0.5) == bool(row[2]) for row in rows if row[0] % 3 == 0]) > 0.97
+
+
 def test_class_prior_of_a_mixture():
     rng = np.random.default_rng(2)
     good, bad = rng.normal(0, 1, (6000, 2)), rng.normal(5, 1, (1500, 2))
