@@ -7,7 +7,7 @@ count is interpolated with the add-one-tenth estimate of the word alone.
 
 A pair or word of a fixed small share of all tokens is in the filter or in
 the table of frequent words, so both have a bounded size for any corpus.
-Counts of all other words reach the documents by a join.
+Counts of all other words and repeated pairs reach the documents by joins.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from fleetlens.sources.tables import read_table
 
 ADDED = 0.1  # to each word's count
 DISCOUNT = 0.75  # from each pair's count
-# Shares of all tokens from which a word is frequent and a pair is kept; at least 2 pairs.
+# Shares of all tokens from which a word is frequent and a pair of such words is in the filter.
 FREQUENT_WORD = 4e-6
 KEPT_PAIR = 1e-8
 LEVELS_PER_DOUBLING = 2
@@ -80,6 +80,13 @@ class PairModel:
     counts: np.ndarray
     left: np.ndarray  # probability that each of them leaves to the estimate without context
     bits: np.ndarray  # of the filter, in segments
+    whole: bool = True  # whether it has all repeated pairs of frequent words
+    # Tables that stay out of tasks: each word's count and left, and what other pairs add to a probability.
+    contexts: DataFrame | None = None
+    others: DataFrame | None = None
+
+    def for_tasks(self) -> dict:
+        return vars(self) | {"contexts": None, "others": None}
 
     def alone(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words by their counts."""
@@ -116,6 +123,13 @@ def pair_ids(model: PairModel, tokens: np.ndarray, bounds: np.ndarray) -> tuple[
     return own, before, np.where((own >= 0) & (before >= 0), before << 32 | own, -1)
 
 
+def contexts_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token before each; a text's first token gets a value that no word has."""
+    before = np.append(_END, tokens[:-1])
+    before[bounds[:-1]] = mixed(tokens[bounds[:-1]])
+    return before
+
+
 def _tally(values: np.ndarray, name: str) -> pa.RecordBatch:
     found, counts = np.unique(values, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], [name, "count"])
@@ -163,31 +177,44 @@ def fit_pairs(docs: DataFrame, words: DataFrame) -> PairModel:
     """The model of the documents' word pairs; ``words`` has each word's count in them."""
     total = words.agg(F.sum("count"), F.count("*")).first()
     tokens, distinct = total[0] or 0, total[1]
-    frequent = sorted((r["word"] % 2**64, r["count"]) for r in
-                      words.filter(F.col("count") >= max(2, FREQUENT_WORD * tokens)).toLocalIterator())
+    is_frequent = F.col("count") >= max(2, FREQUENT_WORD * tokens)
+    frequent = sorted((r["word"] % 2**64, r["count"]) for r in words.filter(is_frequent).toLocalIterator())
     known = np.array([w for w, _ in frequent], np.uint64)
     counts = np.array([c for _, c in frequent], np.int64)
-    model = PairModel(tokens, distinct, known, counts, np.ones(len(known)), np.empty(0, np.uint8))
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    model = PairModel(tokens, distinct, known, counts, np.ones(len(known)), np.empty(0, np.uint8), KEPT_PAIR * tokens <= 2)
+    shared = docs.sparkSession.sparkContext.broadcast(model.for_tasks())
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PairModel(**shared.value)
         for batch in batches:
-            texts = batch.column("text")
-            pairs = np.concatenate([pair_ids(known, *tokens_of(texts.slice(a, b - a)))[2]
-                                    for a, b in slices(texts)])
-            yield _tally(pairs[pairs >= 0], "pair")
-
-    pairs = (docs.select("text").mapInArrow(pair_counts, "pair long, count long")
-             .groupBy("pair").agg(F.sum("count").alias("count"))
-             .filter(F.col("count") >= max(2, KEPT_PAIR * tokens)).checkpoint())
+            for start, end in slices(batch.column("text")):
+                tokens, bounds = tokens_of(batch.column("text").slice(start, end - start))
+                pairs, before = pair_ids(known, tokens, bounds)[2], contexts_of(tokens, bounds)
+                inner = np.ones(len(tokens), bool)
+                inner[bounds[:-1]] = False
+                pairs, before, tokens = pairs[inner], before[inner], tokens[inner]
+                order = np.lexsort((tokens, before))
+                pairs, before, tokens = pairs[order], before[order], tokens[order]
+                first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1]))[:len(tokens)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before[first].view(np.int64)), pa.array(tokens[first].view(np.int64)), pa.array(pairs[first]),
+                     pa.array(np.diff(np.append(first, len(tokens))))], ["context", "word", "pair", "count"])
+
+    pairs = (docs.select("text").mapInArrow(pair_counts, "context long, word long, pair long, count long")
+             .groupBy("context", "word", "pair").agg(F.sum("count").alias("count")).filter("count >= 2").checkpoint())
     # What the pairs of a context take, by the rounded counts that the filter gives back.
     level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING + 1e-9)
-    rounded = F.ceil(F.pow(F.lit(2.0), level / LEVELS_PER_DOUBLING) - 1e-9)
-    for row in (pairs.groupBy(F.shiftright("pair", 32).alias("context")).agg(F.sum(rounded - DISCOUNT).alias("taken"))
-                .toLocalIterator()):
-        model.left[row["context"]] = 1 - row["taken"] / counts[row["context"]]
-    model.bits = _filter(pairs)
+    taken = F.ceil(F.pow(F.lit(2.0), level / LEVELS_PER_DOUBLING) - 1e-9) - DISCOUNT
+    by_context = pairs.groupBy(F.col("context").alias("word")).agg(F.sum(taken).alias("taken"))
+    model.contexts = words.join(by_context, "word", "left").select(
+        "word", "count", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("count")).alias("left")).checkpoint()
+    for row in model.contexts.filter(is_frequent).toLocalIterator():
+        model.left[np.searchsorted(known, np.uint64(row["word"] % 2**64))] = row["left"]
+    in_filter = (F.col("pair") >= 0) & (F.col("count") >= KEPT_PAIR * tokens)
+    model.bits = _filter(pairs.filter(in_filter).select("pair", "count"))
+    totals = words.select(F.col("word").alias("context"), F.col("count").alias("total"))
+    model.others = pairs.filter(~in_filter).join(totals, "context").select(
+        "context", "word", (taken / F.col("total")).alias("added"))
     return model
 
 
@@ -206,7 +233,7 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
     words = (training.select("text").mapInArrow(_word_counts, "word long, count long")
              .groupBy("word").agg(F.sum("count").alias("count")).checkpoint())
     model = fit_pairs(training, words)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast(model.for_tasks())
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PairModel(**shared.value)
@@ -216,32 +243,51 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
                 tokens, bounds = tokens_of(part.column("text"))
                 own, before, pairs = pair_ids(model, tokens, bounds)
                 frequent, context, both = own >= 0, before >= 0, pairs >= 0
-                alone = np.ones(len(tokens))  # a rare word's own part is joined later
+                alone, left = np.zeros(len(tokens)), np.full(len(tokens), -1.0)
                 alone[frequent] = model.alone(model.counts[own[frequent]])
-                chance = alone.copy()
-                chance[context] *= model.left[before[context]]
-                taken = np.maximum(model.pair_counts(pairs[both]) - DISCOUNT, 0)
-                chance[both] += taken / model.counts[before[both]]
-                rare = tokens[~frequent].view(np.int64)
-                cuts = np.cumsum(per_text(~frequent, bounds))[:-1]
+                left[context] = model.left[before[context]]
+                left[bounds[:-1]] = 1
+                counts = model.pair_counts(pairs[both])
+                counts[counts < 2] = 0  # no such pair is in the filter
+                chance = alone * left
+                chance[both] += np.maximum(counts - DISCOUNT, 0) / model.counts[before[both]]
+                joined = (alone == 0) | (left < 0)  # what is unknown here is joined later
+                if not model.whole:
+                    joined[both] |= counts == 0
+                chance[joined] = 1
+                cuts = np.cumsum(per_text(joined, bounds))[:-1]
+                lists = [(contexts_of(tokens, bounds).view(np.int64), np.int64), (tokens.view(np.int64), np.int64),
+                         (alone, np.float32), (left, np.float32)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(per_text(frequent, bounds)),
-                     pa.array(per_text(np.log10(alone), bounds)), pa.array(per_text(np.log10(chance), bounds)),
-                     list_column(np.split(rare, cuts), np.int64)],
-                    ["doc_id", "n_tokens", "frequent", "alone", "chance", "rare"])
+                     pa.array(per_text(np.log10(np.where(frequent, alone, 1)), bounds)),
+                     pa.array(per_text(np.log10(chance), bounds)),
+                     *(list_column(np.split(values[joined], cuts), kind) for values, kind in lists)],
+                    ["doc_id", "n_tokens", "frequent", "alone", "chance", "context", "word", "word_chance", "word_left"])
 
     parts = (docs.select("doc_id", "text").mapInArrow(
-        scored, "doc_id long, n_tokens long, frequent long, alone double, chance double, rare array<long>")
+        scored, "doc_id long, n_tokens long, frequent long, alone double, chance double, "
+                "context array<long>, word array<long>, word_chance array<float>, word_left array<float>")
         .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    count = F.coalesce("count", F.lit(0))
-    weight = F.log10((count + ADDED) / (model.tokens + ADDED * (model.distinct + 1)))
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
-            .groupBy("row").agg(F.sum(weight).alias("rare_score"), F.count("count").alias("rare_known")))
-    extra = F.coalesce("rare_score", F.lit(0.0))
-    return parts.drop("rare").join(rare, "row", "left").select(
+    # Where nothing is to be looked up, a key that no word has spreads the rows over all tasks.
+    nothing, is_rare = F.xxhash64("context", "word"), F.col("word_chance") == 0
+    rare = (parts.select("row", F.inline(F.arrays_zip("context", "word", "word_chance", "word_left")))
+            .join(model.others, ["context", "word"], "left")
+            .withColumn("rare_word", F.when(is_rare, F.col("word")).otherwise(nothing))
+            .withColumn("rare_context", F.when(F.col("word_left") < 0, F.col("context")).otherwise(nothing))
+            .join(words.select(F.col("word").alias("rare_word"), "count"), "rare_word", "left")
+            .join(model.contexts.select(F.col("word").alias("rare_context"), "left"), "rare_context", "left"))
+    by_count = (F.coalesce("count", F.lit(0)) + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
+    alone = F.when(is_rare, by_count).otherwise(F.col("word_chance"))
+    left = F.when(F.col("word_left") < 0, F.coalesce("left", F.lit(1.0))).otherwise(F.col("word_left"))
+    rare = rare.groupBy("row").agg(
+        F.sum(F.when(is_rare, F.log10(by_count))).alias("rare_alone"), F.count(F.when(is_rare, F.col("count"))).alias("rare_known"),
+        F.sum(F.log10(alone * left + F.coalesce("added", F.lit(0.0)))).alias("rare_chance"))
+    return parts.select("row", "doc_id", "n_tokens", "frequent", "alone", "chance").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("alone") + extra).alias("base_score"),
-        (F.col("chance") + extra).alias("score"))
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        (F.col("alone") + F.coalesce("rare_alone", F.lit(0.0))).alias("base_score"),
+        (F.col("chance") + F.coalesce("rare_chance", F.lit(0.0))).alias("score"))
 
 
 def documents_by_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,18 @@ def test_pairs_seen_in_training_are_likelier(spark):
     assert found[29] > found[30] + 3
 
 
+@pytest.mark.parametrize("frequent_word, kept_pair", [(0.03, 1e-8), (4e-6, 0.03), (0.03, 0.03)])
+def test_pairs_outside_the_filter_count_alike(spark, monkeypatch, frequent_word, kept_pair):
+    rows = [(i, f"the cat{i % 9} sat on the mat{i % 7} and cat{i % 9} slept") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    learns = F.col("doc_id") < 80
+    whole = {row.doc_id: row.score for row in language_model.text_scores(docs, learns).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT_WORD", frequent_word)
+    monkeypatch.setattr(language_model, "KEPT_PAIR", kept_pair)
+    found = {row.doc_id: row.score for row in language_model.text_scores(docs, learns).collect()}
+    assert found == pytest.approx(whole, abs=1e-4)
+
+
 def test_probabilities_after_a_word_sum_to_one(spark):
     docs = spark.createDataFrame([("a b a c a b d b a a",)] * 7, "text string")
     words = docs.select("text").mapInArrow(language_model._word_counts, "word long, count long").groupBy("word").agg(
