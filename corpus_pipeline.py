@@ -35,8 +35,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of similar documents."""
-    return without(docs, similar_groups(docs).filter("component_id != doc_id"))
+    """Keep the smallest doc_id of each group of similar documents, and one row for each id and text."""
+    kept = without(docs, similar_groups(docs).filter("component_id != doc_id"))
+    # Rows without an id all stay.
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "text", "unnamed"]).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,3 +17,12 @@ def test_stages_follow_each_other(spark, odd_docs, odd_rows, tmp_path):
             before = set(ids)
     assert set(ids) == before
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == before
+
+
+def test_repeated_rows_of_the_smallest_id_are_dropped(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, "another text"), (3, "and one more")]
+    docs = spark.createDataFrame([(*row, "en", "s", None) for row in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted((row.doc_id, row.text) for row in found) == [(1, text), (3, "and one more"), (3, "another text")]
