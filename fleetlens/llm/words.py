@@ -79,15 +79,37 @@ def bytes_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.StringArray, lower: bool = False) -> Words:
-    """The words of each text; ``lower`` turns A-Z to a-z first."""
+def lowered_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``bytes_of``, with A-Z turned to a-z."""
     data, bounds = bytes_of(texts)
-    return split_words(_LOWER[data] if lower else data, bounds)
+    return _LOWER[data], bounds
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+def hashed_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes."""
+    return run_hashes(_BYTE_VALUES[0][data], starts, ends, _BASES[0])
+
+
+def trimmed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of runs of bytes without white space at both ends; equal bounds where nothing is left."""
+    inked = np.flatnonzero(~_SPACE[data])
+    if not len(inked):
+        return starts, starts
+    first, last = np.searchsorted(inked, starts), np.searchsorted(inked, ends) - 1
+    blank = first > last
+    return (np.where(blank, starts, inked[np.minimum(first, len(inked) - 1)]),
+            np.where(blank, starts, inked[np.maximum(last, 0)] + 1))
+
+
+def words_of(texts: pa.StringArray, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """The words of each text; ``lower`` turns A-Z to a-z first, ``gaps`` tells which byte values part words."""
+    data, bounds = lowered_bytes(texts) if lower else bytes_of(texts)
+    return split_words(data, bounds, gaps)
+
+
+def split_words(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = _SPACE) -> Words:
     """The words of texts given as bytes and the bounds of each text."""
-    inside = np.append(~_SPACE[data], False)
+    inside = np.append(~gaps[data], False)
     cut = np.zeros(len(data) + 1, bool)  # a text starts here, or the last one ends
     cut[bounds] = True
     before = np.append(False, inside[:-1])
@@ -114,6 +136,14 @@ def list_column(arrays: list[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, dtype), *arrays]).astype(dtype))
 
 
+def strings_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """Runs of bytes as strings."""
+    sizes = ends - starts
+    bounds = np.append(0, np.cumsum(sizes))
+    taken = data[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])]
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(taken))
+
+
 def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of a figure of each word or byte over each text's range of them."""
     sums = np.append(0, np.cumsum(flags))
