@@ -7,11 +7,13 @@ count is interpolated with the add-one-tenth estimate of the word alone.
 
 A pair or word of a fixed small share of all tokens is in the filter or in
 the table of frequent words, so both have a bounded size for any corpus.
-Counts of all other words and repeated pairs reach the documents by joins.
+The logarithm of a text's probability is a sum of one figure for each word and
+one for each repeated pair; those of all other words and pairs are joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.quality import fold
 from fleetlens.llm.words import Words, list_column, mixed, per_text, slices, words_of
-from fleetlens.session import shared_dir
+from fleetlens.session import materialize
 from fleetlens.sources.tables import read_table
 
 ADDED = 0.1  # to each word's count
@@ -30,6 +32,7 @@ DISCOUNT = 0.75  # from each pair's count
 # Shares of all tokens from which a word is frequent and a pair of such words is in the filter.
 FREQUENT_WORD = 4e-6
 KEPT_PAIR = 1e-8
+NUMBER_BITS = 18  # enough for the number of any frequent word
 LEVELS_PER_DOUBLING = 2
 BITS_PER_KEY = 12
 PROBES = 4
@@ -81,12 +84,6 @@ class PairModel:
     left: np.ndarray  # probability that each of them leaves to the estimate without context
     bits: np.ndarray  # of the filter, in segments
     whole: bool = True  # whether it has all repeated pairs of frequent words
-    # Tables that stay out of tasks: each word's count and left, and what other pairs add to a probability.
-    contexts: DataFrame | None = None
-    others: DataFrame | None = None
-
-    def for_tasks(self) -> dict:
-        return vars(self) | {"contexts": None, "others": None}
 
     def alone(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words by their counts."""
@@ -115,19 +112,15 @@ class PairModel:
         return count_at(levels)
 
 
-def pair_ids(model: PairModel, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of each token and the one before, and of the pair where both are frequent."""
-    own = model.find(tokens)
-    before = np.append(-1, own[:-1])
-    before[bounds[:-1]] = -1  # a text's first token has no context
-    return own, before, np.where((own >= 0) & (before >= 0), before << 32 | own, -1)
+def inner_tokens(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places of all tokens with another one before them in their text."""
+    inner = np.ones(len(tokens), bool)
+    inner[bounds[:-1]] = False
+    return np.flatnonzero(inner)
 
 
-def contexts_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The token before each; a text's first token gets a value that no word has."""
-    before = np.append(_END, tokens[:-1])
-    before[bounds[:-1]] = mixed(tokens[bounds[:-1]])
-    return before
+def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
 def _tally(values: np.ndarray, name: str) -> pa.RecordBatch:
@@ -173,8 +166,70 @@ def _filter(pairs: DataFrame) -> np.ndarray:
     return out
 
 
-def fit_pairs(docs: DataFrame, words: DataFrame) -> PairModel:
-    """The model of the documents' word pairs; ``words`` has each word's count in them."""
+def _pair_counts(shared):
+    """Counts each pair of words; two frequent words go by their numbers, which take little room."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: PairModel = shared.value
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                tokens, bounds = tokens_of(batch.column("text").slice(start, end - start))
+                own, at = model.find(tokens), inner_tokens(tokens, bounds)
+                both = (own[at] >= 0) & (own[at - 1] >= 0)
+                numbers, counts = np.unique(own[at - 1][both] << NUMBER_BITS | own[at][both], return_counts=True)
+                at = at[~both]
+                at = at[np.lexsort((tokens[at], tokens[at - 1]))]
+                context, word = tokens[at - 1], tokens[at]
+                first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1]))[:len(at)])
+                none = np.zeros(len(numbers), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(none, context[first].view(np.int64))), pa.array(np.append(none, word[first].view(np.int64))),
+                     pa.array(np.append(numbers, np.full(len(first), -1))),
+                     pa.array(np.append(counts, np.diff(np.append(first, len(at)))))], ["context", "word", "numbers", "count"])
+
+    return counted
+
+
+def _keyed_pairs(shared):
+    """Gives pairs of numbers their words back, and each pair its key."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: PairModel = shared.value
+        for batch in batches:
+            context, word = (batch.column(name).to_numpy().view(np.uint64).copy() for name in ("context", "word"))
+            numbers = batch.column("numbers").to_numpy()
+            both = numbers >= 0
+            context[both] = model.words[numbers[both] >> NUMBER_BITS]
+            word[both] = model.words[numbers[both] & (1 << NUMBER_BITS) - 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(context.view(np.int64)), pa.array(word.view(np.int64)), pa.array(pair_key(context, word).view(np.int64)),
+                 pa.array(both), batch.column("count")], ["context", "word", "pair", "frequent", "count"])
+
+    return keyed
+
+
+def _with_word(pairs: DataFrame, side: str, words: DataFrame) -> DataFrame:
+    """Pairs with the count and share of the word on one side.
+
+    Frequent words, of which there are 1 / FREQUENT_WORD at most, are broadcast,
+    so that their many pairs don't meet in one task.
+    """
+    words = words.select(F.col("word").alias(side), "frequent_word", F.col("count").alias(f"{side}_count"), F.col("left").alias(f"{side}_left"))
+    frequent, rare = (words.filter(F.col("frequent_word") == kind).drop("frequent_word") for kind in (True, False))
+    return (pairs.join(F.broadcast(frequent), side)
+            .unionByName(pairs.join(F.broadcast(frequent.select(side)), side, "left_anti").join(rare, side)))
+
+
+def fit_pairs(docs: DataFrame) -> tuple[PairModel, DataFrame]:
+    """The model of the documents' word pairs, and what it doesn't hold.
+
+    The second is a table of keys, of words that are not frequent and of repeated
+    pairs that are not in the filter.  ``alone`` and ``chance`` are what each
+    occurrence adds to the logarithms of the two probabilities of a text.
+    """
+    spark = docs.sparkSession
+    words = materialize(docs.select("text").mapInArrow(_word_counts, "word long, count long")
+                        .groupBy("word").agg(F.sum("count").alias("count")), "words")
     total = words.agg(F.sum("count"), F.count("*")).first()
     tokens, distinct = total[0] or 0, total[1]
     is_frequent = F.col("count") >= max(2, FREQUENT_WORD * tokens)
@@ -182,40 +237,69 @@ def fit_pairs(docs: DataFrame, words: DataFrame) -> PairModel:
     known = np.array([w for w, _ in frequent], np.uint64)
     counts = np.array([c for _, c in frequent], np.int64)
     model = PairModel(tokens, distinct, known, counts, np.ones(len(known)), np.empty(0, np.uint8), KEPT_PAIR * tokens <= 2)
-    shared = docs.sparkSession.sparkContext.broadcast(model.for_tasks())
-
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = PairModel(**shared.value)
-        for batch in batches:
-            for start, end in slices(batch.column("text")):
-                tokens, bounds = tokens_of(batch.column("text").slice(start, end - start))
-                pairs, before = pair_ids(known, tokens, bounds)[2], contexts_of(tokens, bounds)
-                inner = np.ones(len(tokens), bool)
-                inner[bounds[:-1]] = False
-                pairs, before, tokens = pairs[inner], before[inner], tokens[inner]
-                order = np.lexsort((tokens, before))
-                pairs, before, tokens = pairs[order], before[order], tokens[order]
-                first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1]))[:len(tokens)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before[first].view(np.int64)), pa.array(tokens[first].view(np.int64)), pa.array(pairs[first]),
-                     pa.array(np.diff(np.append(first, len(tokens))))], ["context", "word", "pair", "count"])
-
-    pairs = (docs.select("text").mapInArrow(pair_counts, "context long, word long, pair long, count long")
-             .groupBy("context", "word", "pair").agg(F.sum("count").alias("count")).filter("count >= 2").checkpoint())
+    shared = spark.sparkContext.broadcast(model)
+    pairs = materialize(
+        docs.select("text").mapInArrow(_pair_counts(shared), "context long, word long, numbers long, count long")
+        .groupBy("context", "word", "numbers").agg(F.sum("count").alias("count")).filter("count >= 2")
+        .mapInArrow(_keyed_pairs(shared), "context long, word long, pair long, frequent boolean, count long"), "pairs")
     # What the pairs of a context take, by the rounded counts that the filter gives back.
     level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING + 1e-9)
     taken = F.ceil(F.pow(F.lit(2.0), level / LEVELS_PER_DOUBLING) - 1e-9) - DISCOUNT
     by_context = pairs.groupBy(F.col("context").alias("word")).agg(F.sum(taken).alias("taken"))
-    model.contexts = words.join(by_context, "word", "left").select(
-        "word", "count", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("count")).alias("left")).checkpoint()
-    for row in model.contexts.filter(is_frequent).toLocalIterator():
+    words = words.join(by_context, "word", "left").select(
+        "word", "count", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("count")).alias("left"), is_frequent.alias("frequent_word"))
+    for row in words.filter("frequent_word").toLocalIterator():
         model.left[np.searchsorted(known, np.uint64(row["word"] % 2**64))] = row["left"]
-    in_filter = (F.col("pair") >= 0) & (F.col("count") >= KEPT_PAIR * tokens)
+    in_filter = F.col("frequent") & (F.col("count") >= KEPT_PAIR * tokens)
     model.bits = _filter(pairs.filter(in_filter).select("pair", "count"))
-    totals = words.select(F.col("word").alias("context"), F.col("count").alias("total"))
-    model.others = pairs.filter(~in_filter).join(totals, "context").select(
-        "context", "word", (taken / F.col("total")).alias("added"))
-    return model
+
+    def alone(count: str) -> Column:
+        return (F.col(count) + ADDED) / (tokens + ADDED * (distinct + 1))
+
+    others = pairs.filter(~in_filter).select("context", "word", "pair", taken.alias("taken"))
+    others = _with_word(_with_word(others, "context", words), "word", words)
+    added = F.col("taken") / F.col("context_count") / (alone("word_count") * F.col("context_left"))
+    return model, (
+        words.filter("not frequent_word").select(
+            F.col("word").alias("key"), F.log10(alone("count")).alias("alone"), F.log10(alone("count") * F.col("left")).alias("chance"))
+        .union(others.select("pair", F.lit(None).cast("double"), F.log10(1 + added))))
+
+
+def _scored(shared):
+    """Scores texts by the model, and lists the keys of words and pairs that it doesn't hold."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: PairModel = shared.value
+        log_alone = np.log10(model.alone(model.counts))
+        log_chance = log_alone + np.log10(model.left)
+        for batch in batches:
+            for start, end in slices(batch.column("text")):
+                part = batch.slice(start, end - start)
+                tokens, bounds = tokens_of(part.column("text"))
+                own, at = model.find(tokens), inner_tokens(tokens, bounds)
+                frequent = own >= 0
+                alone, chance = np.zeros(len(tokens)), np.zeros(len(tokens))
+                # Each word is the context of one token, so what it leaves to that token counts here.
+                alone[frequent], chance[frequent] = log_alone[own[frequent]], log_chance[own[frequent]]
+                pairs = pair_key(tokens[at - 1], tokens[at])
+                both = frequent[at] & frequent[at - 1]
+                counts = np.zeros(len(at))
+                counts[both] = model.pair_counts(pairs[both])
+                found = counts >= 2
+                word, context = own[at[found]], own[at[found] - 1]
+                without = model.alone(model.counts[word]) * model.left[context]
+                chance[at[found]] += np.log10(1 + (counts[found] - DISCOUNT) / model.counts[context] / without)
+                asked = ~found & ~(both & model.whole)
+                places = np.append(np.flatnonzero(~frequent), at[asked])
+                order = np.argsort(places, kind="stable")
+                cuts = np.searchsorted(places[order], bounds[1:-1])
+                keys = np.append(tokens[~frequent], pairs[asked])[order].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(per_text(frequent, bounds)),
+                     pa.array(per_text(alone, bounds)), pa.array(per_text(chance, bounds)),
+                     list_column(np.split(keys, cuts), np.int64)], ["doc_id", "n_tokens", "frequent", "alone", "chance", "keys"])
+
+    return scored
 
 
 def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
@@ -227,67 +311,21 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
     empty text is only that.  Without training text, known words are 0 and
     both scores rest on the added counts.  Repeated rows are each scored.
     """
-    shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learns, F.lit(True)).alias("learns"))
-    training = docs.filter("learns")
-    words = (training.select("text").mapInArrow(_word_counts, "word long, count long")
-             .groupBy("word").agg(F.sum("count").alias("count")).checkpoint())
-    model = fit_pairs(training, words)
-    shared = docs.sparkSession.sparkContext.broadcast(model.for_tasks())
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PairModel(**shared.value)
-        for batch in batches:
-            for start, end in slices(batch.column("text")):
-                part = batch.slice(start, end - start)
-                tokens, bounds = tokens_of(part.column("text"))
-                own, before, pairs = pair_ids(model, tokens, bounds)
-                frequent, context, both = own >= 0, before >= 0, pairs >= 0
-                alone, left = np.zeros(len(tokens)), np.full(len(tokens), -1.0)
-                alone[frequent] = model.alone(model.counts[own[frequent]])
-                left[context] = model.left[before[context]]
-                left[bounds[:-1]] = 1
-                counts = model.pair_counts(pairs[both])
-                counts[counts < 2] = 0  # no such pair is in the filter
-                chance = alone * left
-                chance[both] += np.maximum(counts - DISCOUNT, 0) / model.counts[before[both]]
-                joined = (alone == 0) | (left < 0)  # what is unknown here is joined later
-                if not model.whole:
-                    joined[both] |= counts == 0
-                chance[joined] = 1
-                cuts = np.cumsum(per_text(joined, bounds))[:-1]
-                lists = [(contexts_of(tokens, bounds).view(np.int64), np.int64), (tokens.view(np.int64), np.int64),
-                         (alone, np.float32), (left, np.float32)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(per_text(frequent, bounds)),
-                     pa.array(per_text(np.log10(np.where(frequent, alone, 1)), bounds)),
-                     pa.array(per_text(np.log10(chance), bounds)),
-                     *(list_column(np.split(values[joined], cuts), kind) for values, kind in lists)],
-                    ["doc_id", "n_tokens", "frequent", "alone", "chance", "context", "word", "word_chance", "word_left"])
-
-    parts = (docs.select("doc_id", "text").mapInArrow(
-        scored, "doc_id long, n_tokens long, frequent long, alone double, chance double, "
-                "context array<long>, word array<long>, word_chance array<float>, word_left array<float>")
-        .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    # Where nothing is to be looked up, a key that no word has spreads the rows over all tasks.
-    nothing, is_rare = F.xxhash64("context", "word"), F.col("word_chance") == 0
-    rare = (parts.select("row", F.inline(F.arrays_zip("context", "word", "word_chance", "word_left")))
-            .join(model.others, ["context", "word"], "left")
-            .withColumn("rare_word", F.when(is_rare, F.col("word")).otherwise(nothing))
-            .withColumn("rare_context", F.when(F.col("word_left") < 0, F.col("context")).otherwise(nothing))
-            .join(words.select(F.col("word").alias("rare_word"), "count"), "rare_word", "left")
-            .join(model.contexts.select(F.col("word").alias("rare_context"), "left"), "rare_context", "left"))
-    by_count = (F.coalesce("count", F.lit(0)) + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
-    alone = F.when(is_rare, by_count).otherwise(F.col("word_chance"))
-    left = F.when(F.col("word_left") < 0, F.coalesce("left", F.lit(1.0))).otherwise(F.col("word_left"))
-    rare = rare.groupBy("row").agg(
-        F.sum(F.when(is_rare, F.log10(by_count))).alias("rare_alone"), F.count(F.when(is_rare, F.col("count"))).alias("rare_known"),
-        F.sum(F.log10(alone * left + F.coalesce("added", F.lit(0.0)))).alias("rare_chance"))
-    return parts.select("row", "doc_id", "n_tokens", "frequent", "alone", "chance").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("alone") + F.coalesce("rare_alone", F.lit(0.0))).alias("base_score"),
-        (F.col("chance") + F.coalesce("rare_chance", F.lit(0.0))).alias("score"))
+    model, others = fit_pairs(docs.filter("learns"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    parts = materialize(
+        docs.select("doc_id", "text")
+        .mapInArrow(_scored(shared), "doc_id long, n_tokens long, frequent long, alone double, chance double, keys array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "scores")
+    found = (parts.select("row", F.explode("keys").alias("key")).join(others, "key").groupBy("row")
+             .agg(F.count("alone").alias("more_known"), F.sum("alone").alias("more_alone"), F.sum("chance").alias("more_chance")))
+    known = F.col("frequent") + F.coalesce("more_known", F.lit(0))
+    unknown = (F.col("n_tokens") - known) * math.log10(model.alone(0))
+    return parts.drop("keys").join(found, "row", "left").select(
+        "doc_id", "n_tokens", known.alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
+        (F.col("alone") + F.coalesce("more_alone", F.lit(0.0)) + unknown).alias("base_score"),
+        (F.col("chance") + F.coalesce("more_chance", F.lit(0.0)) + unknown).alias("score"))
 
 
 def documents_by_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,26 @@
 
 Iterative proportional fitting finds a weight for each combination of
 source, language and topic: it scales them to the wanted shares of one
-attribute after the other until all fit.  A document is then kept with its
-combination's weight as probability.
+attribute after the other until all fit.  A weight is the product of a factor
+for each of its three values, and these factors are small tables of their own, so
+there may be any number of sources and languages.  A document is then kept with
+its combination's weight as probability.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import shared_dir
+from fleetlens.session import materialize
 from fleetlens.sources.tables import read_table
 
 # Wanted shares are the present ones to this power, which lifts small groups.
 EVENNESS = 0.9
-# Values of an attribute with shares of their own; the rest are one group.
-MOST_VALUES = 100
-REST = "(rest)"
-PASSES = 500
+PASSES = 60  # at most
+NEAR_ENOUGH = 1e-5  # relative change of all factors in the last pass
 # A text's topic is the first whose pattern it has.
 TOPICS = {
     "law": r"(?i)\b(licen[cs]e|licensed|copyright|all rights reserved)\b",
@@ -39,70 +38,69 @@ def topic_of(text: Column) -> Column:
     return F.coalesce(cases, F.lit("general"))
 
 
-def evened(tokens: np.ndarray, power: float = EVENNESS) -> np.ndarray:
-    """Wanted shares between equal ones (power 0) and the present ones (power 1)."""
-    return tokens**power / (tokens**power).sum()
+def wanted_shares(cells: DataFrame, name: str, wanted: dict[str, float] | None) -> DataFrame:
+    """Each value of an attribute with its wanted share of all tokens, and a first factor of 1."""
+    sizes = cells.groupBy(name).agg(F.sum("tokens").alias("size"))
+    if wanted:
+        rows = cells.sparkSession.createDataFrame([(value, float(share)) for value, share in wanted.items()], f"{name} string, share double")
+        sizes = sizes.join(rows, name, "left").select(name, F.coalesce("share", F.lit(0.0)).alias("share"))
+    else:
+        sizes = sizes.select(name, F.pow("size", F.lit(EVENNESS)).alias("share"))
+    total = sizes.agg(F.sum("share")).first()[0]
+    return materialize(sizes.select(name, (F.col("share") / F.lit(total or 1.0)).alias("share"), F.lit(1.0).alias(f"{name}_factor")), "factors")
 
 
-def raked(tokens: np.ndarray, members: list[np.ndarray], wanted: list[np.ndarray]) -> np.ndarray:
+def weighted(cells: DataFrame, factors: dict[str, DataFrame], names: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
+    """Add the product of the factors of some attributes as ``weight``."""
+    for name in names:
+        cells = cells.join(factors[name].drop("share"), name)
+    return cells.withColumn("weight", reduce(Column.__mul__, (F.col(f"{name}_factor") for name in names)))
+
+
+def raked(cells: DataFrame, wanted: dict[str, dict[str, float]]) -> DataFrame:
     """Weights with which the cells' tokens have the wanted shares of every attribute.
 
-    ``members`` has each cell's value number for each attribute.  The largest
-    weight is 1.  Shares that no weights can reach are approached.
+    The largest weight is 1.  Shares that no weights can reach are approached.
     """
-    weights = np.ones(len(tokens))
+    factors = {name: wanted_shares(cells, name, wanted.get(name)) for name in ATTRIBUTES}
     for _ in range(PASSES):
-        before = weights
-        for values, shares in zip(members, wanted):
-            present = np.bincount(values, weights * tokens, len(shares))
-            weights = weights * (shares / np.maximum(present, 1e-300))[values]
-        weights = weights / weights.max()
-        if np.allclose(weights, before, rtol=1e-10, atol=0):
+        changes = []
+        for name in ATTRIBUTES:
+            others = tuple(other for other in ATTRIBUTES if other != name)
+            present = weighted(cells, factors, others).groupBy(name).agg(F.sum(F.col("tokens") * F.col("weight")).alias("present"))
+            before, seen = F.col(f"{name}_factor"), Observation()
+            factor = F.when(F.col("present") > 0, F.col("share") / F.col("present")).otherwise(0.0)
+            change = F.when(before > 0, F.abs(factor / before - 1)).otherwise(0.0)
+            moved = (factors[name].join(present, name).select(name, "share", factor.alias("factor"), change.alias("change"))
+                     .observe(seen, F.max("change").alias("most")))
+            factors[name] = materialize(moved.select(name, "share", F.col("factor").alias(f"{name}_factor")), "factors")
+            changes.append(seen.get["most"] or 0.0)
+        if max(changes) < NEAR_ENOUGH:
             break
-    return weights
+    weights = weighted(cells, factors).select(*ATTRIBUTES, "weight")
+    most = weights.agg(F.max("weight")).first()[0]
+    return weights.withColumn("weight", F.col("weight") / F.lit(most or 1.0))
 
 
 def sampling_probabilities(docs: DataFrame, wanted: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Describe each document and give the probability with which to keep it.
 
-    ``wanted`` has shares of tokens by value for source, lang or topic; an
-    attribute without any gets its present shares, evened out.  Returns
-    doc_id, source, lang, topic, tokens (words), probability and kept.  The
-    draw depends on doc_id alone, so a repeated task draws alike, and
-    repeated rows stay or go together.  Null or unlisted values, and those
-    after the MOST_VALUES largest, form one group; a null text has no tokens.
+    ``wanted`` has shares of tokens by value for source, lang or topic; values
+    that it leaves out have none.  An attribute without any gets its present
+    shares, evened out.  Returns doc_id, source, lang, topic, tokens (words),
+    probability and kept.  The draw depends on doc_id alone, so a repeated task
+    draws alike, and repeated rows stay or go together.  A null source or lang
+    counts as an empty one, and a null text has no tokens.
     """
-    shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    described = docs.select("doc_id", "source", "lang", topic_of(text).alias("topic"),
-                            F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens")).checkpoint()
-    shares: dict[str, dict[str, float]] = {}
-    for name in ATTRIBUTES[:2]:
-        if not (wanted or {}).get(name):
-            top = (described.filter(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("size"))
-                   .orderBy(F.desc("size"), name).limit(MOST_VALUES).collect())
-            shares[name] = {row[name]: 0.0 for row in top}
-    shares["topic"] = dict.fromkeys([*TOPICS, "general"], 0.0)
-    shares |= {name: own for name, own in (wanted or {}).items() if own}
-    groups = {name: F.when(F.col(name).isin(list(shares[name])), F.col(name)).otherwise(REST) for name in ATTRIBUTES}
-    # At most (MOST_VALUES + 1) squared times the topics, or what ``wanted`` lists.
-    cells = (described.select(*(groups[name].alias(name) for name in ATTRIBUTES), "tokens")
-             .groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens")).orderBy(*ATTRIBUTES).collect())
-    tokens = np.array([max(row["tokens"], 1) for row in cells], float)
-    members, targets = [], []
-    for name in ATTRIBUTES:
-        values = sorted({row[name] for row in cells})
-        numbers = np.array([values.index(row[name]) for row in cells], int)
-        members.append(numbers)
-        share = np.array([shares[name].get(value, 0.0) for value in values])
-        targets.append(share / share.sum() if share.sum() else evened(np.bincount(numbers, tokens, len(values))))
-    weights = raked(tokens, members, targets) if len(cells) else np.empty(0)
-    rows = [(*(row[name] for name in ATTRIBUTES), float(weight)) for row, weight in zip(cells, weights)]
-    chances = docs.sparkSession.createDataFrame(rows, "in_source string, in_lang string, in_topic string, probability double")
+    described = materialize(
+        docs.select("doc_id", *(F.coalesce(name, F.lit("")).alias(name) for name in ATTRIBUTES[:2]), topic_of(text).alias("topic"),
+                    F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens")), "described")
+    cells = materialize(described.groupBy(*ATTRIBUTES).agg(F.greatest(F.sum("tokens"), F.lit(1)).cast("double").alias("tokens")), "cells")
+    chances = materialize(raked(cells, wanted or {}), "weights")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
-    matches = [groups[name] == F.col(f"in_{name}") for name in ATTRIBUTES]
-    return described.join(F.broadcast(chances), reduce(Column.__and__, matches)).select(
-        "doc_id", *ATTRIBUTES, "tokens", "probability", (draw < F.col("probability")).alias("kept"))
+    return described.join(chances, list(ATTRIBUTES)).select(
+        "doc_id", *ATTRIBUTES, "tokens", F.col("weight").alias("probability"), (draw < F.col("weight")).alias("kept"))
 
 
 def documents_in_mix(spark: SparkSession, data_dir: str) -> DataFrame:

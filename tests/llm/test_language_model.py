@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -43,17 +44,44 @@ def test_pairs_outside_the_filter_count_alike(spark, monkeypatch, frequent_word,
 
 def test_probabilities_after_a_word_sum_to_one(spark):
     docs = spark.createDataFrame([("a b a c a b d b a a",)] * 7, "text string")
-    words = docs.select("text").mapInArrow(language_model._word_counts, "word long, count long").groupBy("word").agg(
-        F.sum("count").alias("count"))
-    model = language_model.fit_pairs(docs, words)
-    numbers = np.arange(len(model.words))
-    for context in numbers:
-        pairs = np.maximum(model.pair_counts(context << 32 | numbers) - language_model.DISCOUNT, 0)
+    model, _ = language_model.fit_pairs(docs)
+    for context in range(len(model.words)):
+        keys = language_model.pair_key(model.words[context], model.words)
+        pairs = np.maximum(model.pair_counts(keys) - language_model.DISCOUNT, 0)
         chance = pairs / model.counts[context] + model.left[context] * model.alone(model.counts)
         rest = model.left[context] * model.alone(np.zeros(1))[0]  # of any new word
         assert chance.sum() + rest == pytest.approx(1, abs=0.01)
 
 
+def rounded(count):
+    """The smallest count with as many half powers of two."""
+    return math.ceil(2 ** (math.floor(2 * math.log2(count) + 1e-9) / 2) - 1e-9)
+
+
+def test_scored_documents_match_a_plain_bigram_model(spark, odd_docs, odd_rows, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = {row[0]: crc32(str(row[0]).encode()) % 10 == 0 for row in odd_rows}
+    texts = {row[0]: [*WORD.findall(lowered(row[1])), "\n"] for row in odd_rows}
+    training = [text for doc_id, text in texts.items() if not held_out[doc_id]]
+    counts = Counter(word for text in training for word in text)
+    pairs = Counter(pair for text in training for pair in zip(text, text[1:]))
+    taken = {pair: rounded(count) - 0.75 for pair, count in pairs.items() if count >= 2}
+    left = Counter()
+    for (context, _), share in taken.items():
+        left[context] += share / counts[context]
+    size = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    rows = language_model.documents_by_probability(spark, str(tmp_path)).collect()
+    assert len(rows) == len(odd_rows)
+    for row in rows:
+        text = texts[row.doc_id]
+        score = math.log10((counts[text[0]] + 0.1) / size)
+        for context, word in zip(text, text[1:]):
+            chance = (counts[word] + 0.1) / size * (1 - left[context])
+            score += math.log10(chance + (taken[context, word] / counts[context] if (context, word) in taken else 0))
+        assert row.held_out == held_out[row.doc_id]
+        assert row.score == pytest.approx(score, abs=1e-6)
+
+
 def test_counts_come_back_rounded_down():
     counts = np.array([1, 2, 3, 5, 8, 100, 12345])
     back = language_model.count_at(language_model.level_of(counts))
