@@ -30,13 +30,14 @@ from fleetlens.sources.tables import read_table
 ADDED = 0.1  # to each word's count
 DISCOUNT = 0.75  # from each pair's count
 # Shares of all tokens from which a word is frequent and a pair of such words is in the filter.
-FREQUENT_WORD = 4e-6
+FREQUENT_WORD = 2e-7
 KEPT_PAIR = 1e-8
-NUMBER_BITS = 18  # enough for the number of any frequent word
+NUMBER_BITS = 23  # enough for the number of any frequent word
 LEVELS_PER_DOUBLING = 2
 BITS_PER_KEY = 12
 PROBES = 4
 SEGMENT_BITS = 1 << 20
+_PROBED = np.uint64((1 << 40) - 1)  # bits of a key that tell its places in a segment
 _END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
 
@@ -148,7 +149,7 @@ def _filter(pairs: DataFrame) -> np.ndarray:
             nth = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
             key = filter_key(np.repeat(batch.column("pair").to_numpy(), levels), nth)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(segment_of(key, segments)), pa.array(key.view(np.int64))], ["segment", "key"])
+                [pa.array(segment_of(key, segments)), pa.array((key & _PROBED).view(np.int64))], ["segment", "key"])
 
     def built(table: pa.Table) -> pa.Table:
         keys = table.column("key").to_numpy().view(np.uint64)
@@ -233,9 +234,10 @@ def fit_pairs(docs: DataFrame) -> tuple[PairModel, DataFrame]:
     total = words.agg(F.sum("count"), F.count("*")).first()
     tokens, distinct = total[0] or 0, total[1]
     is_frequent = F.col("count") >= max(2, FREQUENT_WORD * tokens)
-    frequent = sorted((r["word"] % 2**64, r["count"]) for r in words.filter(is_frequent).toLocalIterator())
-    known = np.array([w for w, _ in frequent], np.uint64)
-    counts = np.array([c for _, c in frequent], np.int64)
+    frequent = words.filter(is_frequent).toArrow()  # 1 / FREQUENT_WORD rows at most
+    known, counts = frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
+    order = np.argsort(known)
+    known, counts = known[order], counts[order]
     model = PairModel(tokens, distinct, known, counts, np.ones(len(known)), np.empty(0, np.uint8), KEPT_PAIR * tokens <= 2)
     shared = spark.sparkContext.broadcast(model)
     pairs = materialize(
@@ -248,8 +250,8 @@ def fit_pairs(docs: DataFrame) -> tuple[PairModel, DataFrame]:
     by_context = pairs.groupBy(F.col("context").alias("word")).agg(F.sum(taken).alias("taken"))
     words = words.join(by_context, "word", "left").select(
         "word", "count", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("count")).alias("left"), is_frequent.alias("frequent_word"))
-    for row in words.filter("frequent_word").toLocalIterator():
-        model.left[np.searchsorted(known, np.uint64(row["word"] % 2**64))] = row["left"]
+    left = words.filter("frequent_word").select("word", "left").toArrow()
+    model.left[np.searchsorted(known, left["word"].to_numpy().view(np.uint64))] = left["left"].to_numpy()
     in_filter = F.col("frequent") & (F.col("count") >= KEPT_PAIR * tokens)
     model.bits = _filter(pairs.filter(in_filter).select("pair", "count"))
 
