@@ -16,7 +16,7 @@ from fleetlens.sources.streams import line_stream, log_stream, text_stream
 from fleetlens.sources.tables import table_glob
 from fleetlens.streaming.common import Trigger, run, write_batch
 
-LINES_PER_BATCH = 1 << 40
+LINES_PER_BATCH = 1 << 32  # which leaves room for two billion batches
 
 
 def start_line_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -10,6 +10,8 @@ store and a timer at the deadline.  The rules are those of
   (arrival_ts, seq) order, so files may hold them in any order; a gap of at
   least the timeout, or the watermark past the deadline, emits the OFFLINE.
   Results equal the batch query's for all that the watermark has passed.
+  Reports that come behind the watermark go to a table of late reports, so
+  every report is either in the events' state or there.
 * ``ProcessingTime`` mode runs deadlines on the processing clock, the way
   a live deployment behaves; events then carry processing times.
 
@@ -48,6 +50,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_NAME = "presence"
 STATE_SCHEMA = ("upload_count long, online boolean, online_us long, gps_time long, lat int, "
                 "lon int, online_seq long, deadline_us long")
+LATE = "LATE"  # stands for a report behind the watermark among the processor's rows
 HELD_SCHEMA = "t_us long, seq long, gps_time long, lat int, lon int"
 EVENT_COLUMNS = PRESENCE_EVENT.fieldNames()
 
@@ -132,8 +135,15 @@ class PresenceProcessor(StatefulProcessor):
             times = frame["arrival_ts"].astype("datetime64[us]").astype("int64")
             part = [tuple(map(int, row)) for row in zip(times, *(frame[name] for name in ("seq", "gps_time", "lat", "lon")))]
             if self.event_time:
-                self.held.appendList(part)
-                self.handle.registerTimer(math.ceil(min(part)[0] / 1000))
+                passed_us = timerValues.getCurrentWatermarkInMs() * 1000
+                late = [row for row in part if row[0] <= passed_us]
+                part = [row for row in part if row[0] > passed_us]
+                if late:
+                    yield self._frame([{"terminal_id": tid, "status": LATE, "event_ts": pd.Timestamp(t, unit="us"), "gps_time": gps_time,
+                                        "lat": lat, "lon": lon, "online_seq": seq, "message": ""} for t, seq, gps_time, lat, lon in late])
+                if part:
+                    self.held.appendList(part)
+                    self.handle.registerTimer(math.ceil(min(part)[0] / 1000))
             else:
                 taken += part
         if taken:
@@ -181,6 +191,11 @@ class PresenceJob:
     quarantine_table: str
     checkpoint_root: str
 
+    @property
+    def late_table(self) -> str:
+        """Reports that came behind the watermark."""
+        return self.events_table.rstrip("/") + "-late"
+
     @property
     def events_checkpoint(self) -> str:
         return os.path.join(self.checkpoint_root, "events")
@@ -192,10 +207,12 @@ class PresenceJob:
 
 def presence_stream(reports: DataFrame, *, threshold: int = 2, timeout_s: float = 60,
                     time_mode: str = "EventTime", watermark: str = "10 seconds") -> DataFrame:
-    """Streaming events from a streaming report DataFrame."""
+    """Streaming events, and late reports with status LATE, from a streaming report DataFrame."""
     event_time = time_mode == "EventTime"
     if event_time:
-        reports = reports.withWatermark("arrival_ts", watermark)
+        # A computed column isn't the watermark's own, so Spark keeps the rows behind the watermark.
+        reports = (reports.withColumn("clock", F.col("arrival_ts")).withWatermark("clock", watermark)
+                   .withColumn("arrival_ts", F.timestamp_micros(F.unix_micros("clock"))).drop("clock"))
     processor = PresenceProcessor(threshold, timeout_s, event_time)
     return reports.groupBy("terminal_id").transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=PRESENCE_EVENT, outputMode="Append",
@@ -218,8 +235,12 @@ def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, job.events_table, batch_id)
-        write_batch(batch.select("message"), job.notices_path, batch_id, fmt="text")
+        events = batch.where(F.col("status") != LATE)
+        write_batch(events, job.events_table, batch_id)
+        write_batch(events.select("message"), job.notices_path, batch_id, fmt="text")
+        write_batch(batch.where(F.col("status") == LATE).select(
+            F.col("online_seq").alias("seq"), F.col("event_ts").alias("arrival_ts"), "terminal_id", "gps_time", "lat", "lon"),
+            job.late_table, batch_id)
         batch.unpersist()
 
     writer = (events.writeStream.foreachBatch(deliver)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.plans.words import WINDOW, token_rows
 from fleetlens.sources.streams import line_stream
-from fleetlens.streaming.common import Trigger, run, write_batch
+from fleetlens.streaming.common import Trigger, query_folder, run, write_batch
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def start_word_count(spark: SparkSession, job: WordCountJob, *, per_word: bool =
 
     def closed_by(batches: str) -> object:
         """The time up to which windows were closed after some batches; None before the first."""
-        seen = spark.read.schema("arrived timestamp, batch_id long").parquet(f"{job.open_table}/arrivals")
+        seen = spark.read.schema("arrived timestamp, batch_id long").parquet(query_folder(spark, f"{job.open_table}/arrivals"))
         return seen.where(batches).agg(F.max("arrived")).first()[0]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +57,7 @@ def start_word_count(spark: SparkSession, job: WordCountJob, *, per_word: bool =
         write_batch(counts, f"{job.open_table}/counts", batch_id)
         if now is None:
             return
-        closing = (spark.read.schema(counts.schema.add("batch_id", "long")).parquet(f"{job.open_table}/counts")
+        closing = (spark.read.schema(counts.schema.add("batch_id", "long")).parquet(query_folder(spark, f"{job.open_table}/counts"))
                    .where((F.col("batch_id") <= batch_id) & (F.col("window_end") <= F.lit(now))))
         if before is not None:
             closing = closing.where(F.col("window_end") > F.lit(before))

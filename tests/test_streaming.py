@@ -103,6 +103,32 @@ def test_presence_stream_takes_reports_in_order_of_arrival(spark, tmp_path):
     assert [(e.status, (e.event_ts - start).seconds, e.online_seq) for e in events] == [("ONLINE", 10, 1), ("OFFLINE", 78, 1)]
 
 
+def test_every_report_is_taken_or_late(spark, tmp_path):
+    """Made-up reports; the second one of terminal 7 comes in a later file, long after its time."""
+    job = presence_stream.PresenceJob(*(str(tmp_path / name) for name in ("in", "events", "notices", "bad", "cp")))
+    start = datetime(2026, 3, 2)
+    for rows in ([(1, 1000, 7), (2, 5000, 8)], [(3, 1010, 7), (4, 5001, 8)], [(5, 1020, 7), (6, 9000, 8)]):
+        rows = [(seq, start + timedelta(seconds=at), f'{{"tId":{terminal},"lat":5}}') for seq, at, terminal in rows]
+        spark.createDataFrame(rows, "seq long, arrival_ts timestamp, line string").coalesce(1).write.mode(
+            "append").parquet(job.source)
+        presence_stream.start_presence_job(spark, job)
+    late = spark.read.parquet(job.late_table)
+    assert {(r.seq, r.terminal_id, (r.arrival_ts - start).seconds, r.lat) for r in late.collect()} == {(3, 7, 1010, 5), (5, 7, 1020, 5)}
+    events = presence_stream.read_events(spark, job.events_table).orderBy("event_ts").collect()
+    assert [(e.terminal_id, e.status, (e.event_ts - start).seconds) for e in events] == [(8, "ONLINE", 5001), (8, "OFFLINE", 5061)]
+
+
+def test_a_new_checkpoint_keeps_earlier_output(spark, tmp_path):
+    """Made-up lines; a second job with its own checkpoint appends to the same table."""
+    table = str(tmp_path / "out")
+    for name in ("a", "b"):
+        source = tmp_path / name
+        source.mkdir()
+        (source / "lines.txt").write_text(f"first {name}\nsecond {name}\n")
+        ingest.start_text_ingest(spark, str(source), table, str(tmp_path / f"cp-{name}"))
+    assert {r.line for r in spark.read.parquet(table).collect()} == {"first a", "second a", "first b", "second b"}
+
+
 def test_processing_clock_takes_terminals_offline(spark, sf001):
     events = presence_stream.presence_processing_time(spark, sf001, timeout_s=3).collect()
     spans = {}
