@@ -37,6 +37,8 @@ LEVELS_PER_DOUBLING = 2
 BITS_PER_KEY = 12
 PROBES = 4
 SEGMENT_BITS = 1 << 20
+LEADING_BITS = 19  # of a hash, by which frequent words are found
+SCORED_BYTES = 1_000_000  # of text at a time, whose figures fit a processor's cache
 _PROBED = np.uint64((1 << 40) - 1)  # bits of a key that tell its places in a segment
 _END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
@@ -86,16 +88,23 @@ class PairModel:
     bits: np.ndarray  # of the filter, in segments
     whole: bool = True  # whether it has all repeated pairs of frequent words
 
+    def __post_init__(self) -> None:
+        # The first word from each value of the leading bits on.
+        self.starts = np.searchsorted(self.words, np.arange(1 << LEADING_BITS, dtype=np.uint64) << np.uint64(64 - LEADING_BITS))
+
     def alone(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words by their counts."""
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Number of each frequent word, -1 for other tokens."""
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
+        at = self.starts[tokens >> np.uint64(64 - LEADING_BITS)]
+        words = np.append(self.words, np.uint64(2**64 - 1))
+        going = np.flatnonzero(words[at] < tokens)
+        while len(going):
+            at[going] += 1
+            going = going[words[at[going]] < tokens[going]]
+        return np.where((words[at] == tokens) & (at < len(self.words)), at, -1)
 
     def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
         """Counts of pairs, from membership probes level by level."""
@@ -275,7 +284,7 @@ def _scored(shared):
         log_alone = np.log10(model.alone(model.counts))
         log_chance = log_alone + np.log10(model.left)
         for batch in batches:
-            for start, end in slices(batch.column("text")):
+            for start, end in slices(batch.column("text"), SCORED_BYTES):
                 part = batch.slice(start, end - start)
                 tokens, bounds = tokens_of(part.column("text"))
                 own, at = model.find(tokens), inner_tokens(tokens, bounds)
