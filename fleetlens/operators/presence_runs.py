@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.timeutil import MICROS
@@ -78,3 +78,22 @@ def pending_after_runs(runs: DataFrame, *, key: str = "terminal_id", ts: str = "
     return last.where("last.reports + last.pending = 1").select(
         key, F.lit(1).cast("long").alias("pending_count"), F.col("last.first")[ts].alias("last_arrival_ts"),
         F.col("last.first")[seq].alias("last_seq"))
+
+
+def state_after_runs(runs: DataFrame, until: Column, *, key: str = "terminal_id", ts: str = "arrival_ts",
+                     timeout_s: float = 60) -> DataFrame:
+    """What a live job must know of each terminal to go on at ``until``, in the columns of its state.
+
+    ``runs`` come from the reports before ``until``.  A terminal is still online
+    if its deadline isn't before ``until``, or has a lone report that counts on;
+    all others have no state.
+    """
+    timeout_us = int(round(timeout_s * MICROS))
+    last = runs.groupBy(key).agg(F.max_by(F.struct("reports", "pending", "first", "second", "last_us"), "run").alias("last"))
+    last = last.select(key, "last.*").withColumn("upload_count", F.col("reports") + F.col("pending")).withColumn(
+        "online", F.col("upload_count") > 1).withColumn("deadline", F.col("last_us") + timeout_us)
+    stored = F.when(F.col("online"), F.when(F.col("pending") == 1, F.col("first")).otherwise(F.col("second")))
+    return (last.where(~F.col("online") | (F.col("deadline") >= F.unix_micros(until))).withColumn("stored", stored)
+            .select(key, "upload_count", "online", F.unix_micros(F.col("stored")[ts]).alias("online_us"),
+                    "stored.gps_time", "stored.lat", "stored.lon", F.col("stored.seq").alias("online_seq"),
+                    F.when(F.col("online"), F.col("deadline")).alias("deadline_us")))

@@ -21,6 +21,13 @@ written per micro-batch, so a replayed batch replaces its earlier
 attempt), undecodable lines go to a quarantine table through a second
 checkpointed query, and the current online state can be read from the
 checkpoint with :func:`read_online_state`.
+
+A blank line is no report, but its arrival time moves the watermark on, so a
+source that has gone quiet can still let deadlines pass.
+
+A job with a fresh checkpoint can go on from stored history:
+``initial_state`` takes the terminals' states of
+:func:`fleetlens.operators.presence_runs.state_after_runs`.
 """
 
 from __future__ import annotations
@@ -50,6 +57,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 STATE_NAME = "presence"
 STATE_SCHEMA = ("upload_count long, online boolean, online_us long, gps_time long, lat int, "
                 "lon int, online_seq long, deadline_us long")
+STATE_COLUMNS = tuple(field.split()[0] for field in STATE_SCHEMA.split(", "))
 LATE = "LATE"  # stands for a report behind the watermark among the processor's rows
 HELD_SCHEMA = "t_us long, seq long, gps_time long, lat int, lon int"
 EVENT_COLUMNS = PRESENCE_EVENT.fieldNames()
@@ -75,9 +83,7 @@ class PresenceProcessor(StatefulProcessor):
 
     def _load(self) -> dict:
         if self.state.exists():
-            names = ("upload_count", "online", "online_us", "gps_time", "lat", "lon",
-                     "online_seq", "deadline_us")
-            return dict(zip(names, self.state.get()))
+            return dict(zip(STATE_COLUMNS, self.state.get()))
         return {"upload_count": 0, "online": False, "online_us": None, "gps_time": None,
                 "lat": None, "lon": None, "online_seq": None, "deadline_us": None}
 
@@ -177,6 +183,12 @@ class PresenceProcessor(StatefulProcessor):
         if events:
             yield self._frame(events)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        st = {name: None if pd.isna(row[name]) else int(row[name]) for name in STATE_COLUMNS}
+        st["online"] = bool(row["online"])
+        self._save(st, None)
+
     def close(self) -> None:
         pass
 
@@ -206,32 +218,41 @@ class PresenceJob:
 
 
 def presence_stream(reports: DataFrame, *, threshold: int = 2, timeout_s: float = 60,
-                    time_mode: str = "EventTime", watermark: str = "10 seconds") -> DataFrame:
-    """Streaming events, and late reports with status LATE, from a streaming report DataFrame."""
-    event_time = time_mode == "EventTime"
-    if event_time:
-        # A computed column isn't the watermark's own, so Spark keeps the rows behind the watermark.
-        reports = (reports.withColumn("clock", F.col("arrival_ts")).withWatermark("clock", watermark)
-                   .withColumn("arrival_ts", F.timestamp_micros(F.unix_micros("clock"))).drop("clock"))
-    processor = PresenceProcessor(threshold, timeout_s, event_time)
+                    time_mode: str = "EventTime", initial_state: DataFrame | None = None) -> DataFrame:
+    """Streaming events, and late reports with status LATE, from a streaming report DataFrame.
+
+    In event time, the reports come from a stream with a watermark on another
+    column than ``arrival_ts``, since Spark drops late rows by the watermark's own.
+    """
+    processor = PresenceProcessor(threshold, timeout_s, time_mode == "EventTime")
     return reports.groupBy("terminal_id").transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=PRESENCE_EVENT, outputMode="Append",
-        timeMode=time_mode)
+        timeMode=time_mode, initialState=None if initial_state is None else initial_state.groupBy("terminal_id"))
 
 
 def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int = 2,
                        timeout_s: float = 60, time_mode: str = "EventTime",
                        watermark: str = "10 seconds", trigger: Trigger = Trigger(),
                        wait: bool = True,
-                       max_files_per_trigger: int | None = None
+                       max_files_per_trigger: int | None = None,
+                       initial_state: DataFrame | None = None
                        ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the presence query and its quarantine query; returns both."""
+    """Start the presence query and its quarantine query; returns both.
+
+    ``initial_state`` counts only for a job whose checkpoint is new.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    classified = classify_reports(line_stream(spark, job.source, max_files_per_trigger))
-    reports = classified.where(F.col("outcome") == DECODED).select(
+    lines = line_stream(spark, job.source, max_files_per_trigger)
+    classified = classify_reports(lines)
+    timed = lines
+    if time_mode == "EventTime":
+        # The watermark stands before the filter on reports, so every line moves it on.
+        timed = (lines.withColumn("clock", F.col("arrival_ts")).withWatermark("clock", watermark)
+                 .withColumn("arrival_ts", F.timestamp_micros(F.unix_micros("clock"))).drop("clock"))
+    reports = classify_reports(timed).where(F.col("outcome") == DECODED).select(
         "seq", "arrival_ts", "terminal_id", "gps_time", "lat", "lon")
     events = presence_stream(reports, threshold=threshold, timeout_s=timeout_s,
-                             time_mode=time_mode, watermark=watermark)
+                             time_mode=time_mode, initial_state=initial_state)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
