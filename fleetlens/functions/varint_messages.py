@@ -40,18 +40,21 @@ LOCATION_LAYOUT: dict[int, tuple[str, str]] = {
 
 _SPARK_TYPES = {"int64": "bigint", "uint64": "bigint", "int32": "int"}
 _MAX_GROUPS = 100  # groups within groups
-_VARINT, _FIXED64, _BYTES, _GROUP_START, _GROUP_END, _FIXED32 = range(6)
+VARINT, FIXED64, BYTES, GROUP_START, GROUP_END, FIXED32 = range(6)
 
 
-class _Cursors:
+class Cursors:
     """A read position in each message of a batch; a bad read marks the message."""
 
-    def __init__(self, values: pa.BinaryArray):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ok: np.ndarray):
+        self.data, self.at, self.ends, self.ok = data, starts.copy(), ends, ok.copy()
+
+    @classmethod
+    def of(cls, values: pa.BinaryArray) -> Cursors:
         _, bounds, data = values.buffers()
         bounds = np.frombuffer(bounds, np.int32)[values.offset:values.offset + len(values) + 1].astype(np.int64)
-        self.data = np.append(np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), np.uint8(0))
-        self.at, self.ends = bounds[:-1].copy(), bounds[1:]
-        self.ok = values.is_valid().to_numpy(zero_copy_only=False).copy()
+        data = np.append(np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), np.uint8(0))
+        return cls(data, bounds[:-1], bounds[1:], values.is_valid().to_numpy(zero_copy_only=False))
 
     def varint(self, rows: np.ndarray, longest: int = 10) -> np.ndarray:
         """Read a varint of each row; rows that turn out bad get 0."""
@@ -79,7 +82,7 @@ class _Cursors:
 
 def decode_messages(values: pa.BinaryArray, layout: Mapping[int, tuple[str, str]]) -> pa.StructArray:
     """Decode all messages: ``ok`` and the layout's fields, null where not ok."""
-    cursors = _Cursors(values)
+    cursors = Cursors.of(values)
     fields = {number: np.zeros(len(values), np.uint64) for number in layout}
     depth = np.zeros(len(values), np.int64)
     groups = np.zeros((len(values), 1), np.uint64)  # numbers of the groups that are open
@@ -87,18 +90,18 @@ def decode_messages(values: pa.BinaryArray, layout: Mapping[int, tuple[str, str]
         tags = cursors.varint(rows, longest=5)
         numbers, wires = tags >> np.uint64(3), tags & np.uint64(7)
         known = np.isin(numbers, np.array(list(layout), np.uint64)) & (depth[rows] == 0)
-        cursors.ok[rows[(numbers == 0) | (numbers >= 1 << 29) | (wires > _FIXED32) | known & (wires != _VARINT)]] = False
+        cursors.ok[rows[(numbers == 0) | (numbers >= 1 << 29) | (wires > FIXED32) | known & (wires != VARINT)]] = False
         going = cursors.ok[rows]
         rows, numbers, wires, known = rows[going], numbers[going], wires[going], known[going]
-        whole = cursors.varint(rows[wires == _VARINT])
+        whole = cursors.varint(rows[wires == VARINT])
         for number in layout:
             here = (numbers == number) & known
-            fields[number][rows[here]] = whole[here[wires == _VARINT]]
-        cursors.skip(rows[wires == _FIXED64], 8)
-        cursors.skip(rows[wires == _FIXED32], 4)
-        long = rows[wires == _BYTES]
+            fields[number][rows[here]] = whole[here[wires == VARINT]]
+        cursors.skip(rows[wires == FIXED64], 8)
+        cursors.skip(rows[wires == FIXED32], 4)
+        long = rows[wires == BYTES]
         cursors.skip(long, cursors.varint(long))
-        starts, ends = wires == _GROUP_START, wires == _GROUP_END
+        starts, ends = wires == GROUP_START, wires == GROUP_END
         if starts.any():
             opened = rows[starts]
             if depth[opened].max() + 1 >= groups.shape[1]:

@@ -1,12 +1,12 @@
-"""Running sums over an ordered axis without a single-partition window.
+"""Running sums and last values over an ordered axis without a window over all of it.
 
-The axis is cut into blocks; each block computes its local running sum in
-parallel, and the (few) block totals are prefix-summed separately.
+The axis is cut into blocks; each block computes its local result in
+parallel, and the (few) results of whole blocks are carried on separately.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,18 @@ def running_sum(df: DataFrame, order_col: str, value_col: str, out_col: str,
     return (blocked.join(offsets, "_blk")
             .withColumn(out_col, F.col("_local") + F.col("_off"))
             .drop("_blk", "_local", "_off"))
+
+
+def last_value(df: DataFrame, keys: list[str], block: str, order: list[str], value: Column, out_col: str,
+               this_row: bool = False) -> DataFrame:
+    """Add ``out_col``: ``value`` of the nearest row before (or of this row) that has one, within ``keys``.
+
+    ``block`` is a column that rises with ``order``; a task sorts one block of a key at most.
+    """
+    df = df.withColumn("_value", value)
+    local = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if this_row else -1)
+    ends = df.groupBy(*keys, block).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*keys, block, F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    return (df.withColumn("_near", F.last("_value", ignorenulls=True).over(local)).join(ends, [*keys, block])
+            .withColumn(out_col, F.coalesce("_near", "_carried")).drop("_value", "_near", "_carried"))
