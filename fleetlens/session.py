@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
 
 def build_session(
     master: str | None = None,
@@ -84,5 +89,29 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """Lists the folders that ``materialize`` writes inside the block, for ``drop_tables``.
+
+    A job that runs for months would otherwise leave some behind in every batch.
+    """
+    token = _made.set([])
+    try:
+        yield _made.get()
+    finally:
+        _made.reset(token)
+
+
+def drop_tables(spark: SparkSession, made: Iterable[str]) -> None:
+    """Delete tables listed by ``tables_made`` that nothing reads any more."""
+    context = spark.sparkContext
+    for folder in made:
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

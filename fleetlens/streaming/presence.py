@@ -49,11 +49,10 @@ from fleetlens.schemas import PRESENCE_EVENT
 from fleetlens.session import new_run_dir
 from fleetlens.sources.streams import line_stream
 from fleetlens.sources.tables import table_glob
-from fleetlens.streaming.common import Trigger, run, write_batch
+from fleetlens.streaming.common import ROCKSDB_PROVIDER, Trigger, run, write_batch
 
 ship_by_value(__name__)
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_NAME = "presence"
 STATE_SCHEMA = ("upload_count long, online boolean, online_us long, gps_time long, lat int, "
                 "lon int, online_seq long, deadline_us long")

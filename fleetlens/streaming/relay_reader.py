@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from fleetlens.functions.shipping import ship_by_value
-from fleetlens.streaming.common import Trigger, run
-from fleetlens.streaming.presence import ROCKSDB_PROVIDER
+from fleetlens.streaming.common import ROCKSDB_PROVIDER, Trigger, run
 
 ship_by_value(__name__)
 
