@@ -9,6 +9,7 @@ from fleetlens.functions.geometry import haversine_m
 from fleetlens.functions.timeutil import utc_hour
 from fleetlens.plans.geofencing import has_position
 from fleetlens.plans.reports import dedup_report_rows, read_reports
+from fleetlens.session import materialize
 
 CELL = 10_000  # 0.01 degrees
 DAY_MS = 86_400_000
@@ -52,6 +53,7 @@ def daily_mileage(reports: DataFrame) -> DataFrame:
 
 def terminal_daily_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of each terminal per UTC day of its own clock; repeated reports count once."""
-    reports = dedup_report_rows(read_reports(spark, data_dir))
-    return daily_mileage(reports.where(has_position(F.col("lat"), F.col("lon"))
-                                       & F.col("gps_time").between(1, LAST_GPS_TIME)))
+    reports = dedup_report_rows(read_reports(spark, data_dir)).drop("copies")
+    # Written, since the mileage reads them twice and decoding is most of the work.
+    return daily_mileage(materialize(reports.where(has_position(F.col("lat"), F.col("lon"))
+                                                   & F.col("gps_time").between(1, LAST_GPS_TIME)), "distinct-reports"))

@@ -49,3 +49,12 @@ def test_daily_mileage(spark, odd):
     assert found.keys() == expected.keys()
     for key, (count, distance) in found.items():
         assert count == expected[key][0] and distance == pytest.approx(expected[key][1], rel=1e-9, abs=1e-3)
+
+
+def test_mileage_decodes_lines_once(spark, tmp_path):
+    lines = [(i, f'{{"tId":5,"gpsTime":{1_772_409_600_000 + i},"lat":{1_000_000 * i},"lon":7}}') for i in (1, 2)]
+    spark.createDataFrame(lines, "seq long, line string").selectExpr(
+        "seq", "timestamp_seconds(1772409600 + seq) arrival_ts", "line").write.parquet(str(tmp_path / "report_lines.parquet"))
+    mileage = positions.terminal_daily_mileage(spark, str(tmp_path))
+    assert not any("report_lines" in file for file in mileage.inputFiles())
+    assert [(row.reports, round(row.distance_m)) for row in mileage.collect()] == [(2, 111195)]
