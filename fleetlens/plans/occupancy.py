@@ -54,8 +54,8 @@ def fence_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     indexed = materialize(annotate_presence(decode_lines(read_table(spark, data_dir, "track_lines"))).select(
         "terminal_id", "report_index", "arrival_ts", "lat", "lon"), "indexed-reports")
-    hits = fence_hits_of(indexed, fence_parts(active_fences(spark, data_dir))).select("terminal_id", "report_index", "area_id")
-    spans = visit_spans(materialize(hits, "fence-hits"))
+    places = indexed.select("terminal_id", "report_index", "lat", "lon")
+    spans = visit_spans(fence_hits_of(places, fence_parts(active_fences(spark, data_dir))))
     times = indexed.select("terminal_id", "report_index", F.unix_micros("arrival_ts").alias("us"))
     for index, name in (("entry_index", "since"), ("last_index", "until")):
         spans = spans.join(times.withColumnRenamed("report_index", index).withColumnRenamed("us", name), ["terminal_id", index])
