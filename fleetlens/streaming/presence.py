@@ -1,9 +1,10 @@
 """Streaming presence job: ONLINE/OFFLINE events from a report-line stream.
 
-Per terminal, a ``transformWithStateInPandas`` processor keeps one state
-struct (count, online flag, stored report, deadline) in the RocksDB state
-store and a timer at the deadline.  The rules are those of
-:mod:`fleetlens.operators.presence`:
+A ``transformWithStateInPandas`` processor keeps one state struct for each
+terminal (count, online flag, stored report, deadline) in the RocksDB state
+store.  A call of the processor costs far more than a report, so terminals are
+dealt into groups that share their calls and a timer at the next deadline.
+The rules are those of :mod:`fleetlens.operators.presence`:
 
 * ``EventTime`` mode (default) runs deadlines on arrival time.  Reports are
   held in state until the watermark passes them and then taken in
@@ -37,10 +38,12 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from fleetlens.functions.json_reports import DECODED, MALFORMED, classify_reports
 from fleetlens.functions.shipping import ship_by_value
@@ -54,20 +57,36 @@ from fleetlens.streaming.common import ROCKSDB_PROVIDER, Trigger, run, write_bat
 ship_by_value(__name__)
 
 STATE_NAME = "presence"
-STATE_SCHEMA = ("upload_count long, online boolean, online_us long, gps_time long, lat int, "
+STATE_SCHEMA = ("terminal_id long, upload_count long, online boolean, online_us long, gps_time long, lat int, "
                 "lon int, online_seq long, deadline_us long")
 STATE_COLUMNS = tuple(field.split()[0] for field in STATE_SCHEMA.split(", "))
 LATE = "LATE"  # stands for a report behind the watermark among the processor's rows
-HELD_SCHEMA = "t_us long, seq long, gps_time long, lat int, lon int"
+REPORT_COLUMNS = ("terminal_id", "arrival_us", "seq", "gps_time", "lat", "lon")
+# Terminals are dealt into so many groups; a checkpoint holds its terminals by group, so the number is fixed.
+GROUPS = 1024
 EVENT_COLUMNS = PRESENCE_EVENT.fieldNames()
 
 
 def _message(terminal_id: int, status: str) -> str:
-    return f"{NOTICE_PREFIX}{terminal_id}{ONLINE_TEXT if status == ONLINE else OFFLINE_TEXT}"
+    return "" if status == LATE else f"{NOTICE_PREFIX}{terminal_id}{ONLINE_TEXT if status == ONLINE else OFFLINE_TEXT}"
+
+
+def _in_order(reports: np.ndarray) -> np.ndarray:
+    """Reports, one in each line of REPORT_COLUMNS, by terminal, arrival and seq."""
+    return reports[np.lexsort(reports.T[::-1])]
+
+
+def _frame(events: list[tuple]) -> pd.DataFrame:
+    """Output rows from (terminal_id, status, time in microseconds, gps_time, lat, lon, online_seq)."""
+    frame = pd.DataFrame(events, columns=EVENT_COLUMNS[:-1]).astype(
+        {"terminal_id": "int64", "gps_time": "Int64", "lat": "Int32", "lon": "Int32", "online_seq": "Int64"})
+    frame["event_ts"] = pd.to_datetime(frame["event_ts"], unit="us")
+    frame["message"] = [_message(event[0], event[1]) for event in events]
+    return frame
 
 
 class PresenceProcessor(StatefulProcessor):
-    """Per-terminal presence state machine with a timer at the deadline."""
+    """Presence state machines of a group of terminals, with a timer at what is due next."""
 
     def __init__(self, threshold: int = 2, timeout_s: float = 60, event_time: bool = True):
         self.threshold = threshold
@@ -77,116 +96,109 @@ class PresenceProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         # A pending count never expires, so every terminal seen once keeps a state row.
-        self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
-        self.held = handle.getListState("held", HELD_SCHEMA)
-
-    def _load(self) -> dict:
-        if self.state.exists():
-            return dict(zip(STATE_COLUMNS, self.state.get()))
-        return {"upload_count": 0, "online": False, "online_us": None, "gps_time": None,
-                "lat": None, "lon": None, "online_seq": None, "deadline_us": None}
-
-    def _save(self, st: dict, old_deadline: int | None) -> None:
-        new_deadline = st["deadline_us"] if st["online"] else None
-        if old_deadline is not None and old_deadline != new_deadline:
-            self.handle.deleteTimer(math.ceil(old_deadline / 1000))
-        if new_deadline is not None and new_deadline != old_deadline:
-            self.handle.registerTimer(math.ceil(new_deadline / 1000))
-        if st["upload_count"] == 0 and not st["online"]:
-            self.state.clear()
-        else:
-            self.state.update((st["upload_count"], st["online"], st["online_us"], st["gps_time"],
-                               st["lat"], st["lon"], st["online_seq"], st["deadline_us"]))
-
-    def _event(self, tid: int, status: str, at_us: int, st: dict) -> dict:
-        return {"terminal_id": tid, "status": status, "event_ts": pd.Timestamp(at_us, unit="us"),
-                "gps_time": st["gps_time"], "lat": st["lat"], "lon": st["lon"],
-                "online_seq": st["online_seq"], "message": _message(tid, status)}
-
-    def _frame(self, events: list[dict]) -> pd.DataFrame:
-        frame = pd.DataFrame(events, columns=EVENT_COLUMNS)
-        for col, dtype in (("terminal_id", "int64"), ("gps_time", "Int64"), ("lat", "Int32"),
-                           ("lon", "Int32"), ("online_seq", "Int64")):
-            frame[col] = frame[col].astype(dtype)
-        frame["event_ts"] = pd.to_datetime(frame["event_ts"])
-        return frame
-
-    def _take(self, tid: int, rows: list[tuple], st: dict) -> list[dict]:
-        """Apply reports (t_us, seq, gps_time, lat, lon) in order; returns the events."""
-        events = []
-        for t, seq, gps_time, lat, lon in rows:
-            events += self._expire(tid, t, st)
-            st["upload_count"] += 1
-            if not st["online"] and st["upload_count"] == self.threshold:
-                st.update(online=True, online_us=t, gps_time=gps_time, lat=lat, lon=lon, online_seq=seq)
-                events.append(self._event(tid, ONLINE, t, st))
-            if st["online"]:
-                st["deadline_us"] = t + self.timeout_us
-        return events
-
-    def _expire(self, tid: int, now_us: int, st: dict) -> list[dict]:
+        self.states = handle.getListState(STATE_NAME, STATE_SCHEMA)
+        self.held = handle.getListState("held", "reports binary")  # each an array of 64-bit REPORT_COLUMNS
+
+    def _now_ms(self, timer_values: TimerValues) -> int:
+        return timer_values.getCurrentWatermarkInMs() if self.event_time else timer_values.getCurrentProcessingTimeInMs()
+
+    def _wake(self, at_us: int, now_ms: int) -> None:
+        """See that a timer fires at ``at_us`` or before; those up to now fire in this batch."""
+        at_ms = math.ceil(at_us / 1000)
+        timers = [timer for timer in self.handle.listTimers() if timer > now_ms]
+        if not any(timer <= at_ms for timer in timers):
+            for timer in timers:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(at_ms)
+
+    def _expire(self, st: dict, now_us: int) -> list[tuple]:
         """The OFFLINE event if the deadline has come."""
         if not st["online"] or now_us < st["deadline_us"]:
             return []
-        event = self._event(tid, OFFLINE, st["deadline_us"], st)
+        event = (st["terminal_id"], OFFLINE, st["deadline_us"], st["gps_time"], st["lat"], st["lon"], st["online_seq"])
         st.update(upload_count=0, online=False, deadline_us=None)
         return [event]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        tid = int(key[0])
-        now_us = None if self.event_time else timerValues.getCurrentProcessingTimeInMs() * 1000
-        taken = []
-        for frame in rows:
-            times = frame["arrival_ts"].astype("datetime64[us]").astype("int64")
-            part = [tuple(map(int, row)) for row in zip(times, *(frame[name] for name in ("seq", "gps_time", "lat", "lon")))]
-            if self.event_time:
-                passed_us = timerValues.getCurrentWatermarkInMs() * 1000
-                late = [row for row in part if row[0] <= passed_us]
-                part = [row for row in part if row[0] > passed_us]
-                if late:
-                    yield self._frame([{"terminal_id": tid, "status": LATE, "event_ts": pd.Timestamp(t, unit="us"), "gps_time": gps_time,
-                                        "lat": lat, "lon": lon, "online_seq": seq, "message": ""} for t, seq, gps_time, lat, lon in late])
-                if part:
-                    self.held.appendList(part)
-                    self.handle.registerTimer(math.ceil(min(part)[0] / 1000))
-            else:
-                taken += part
-        if taken:
-            st = self._load()
-            old_deadline = st["deadline_us"] if st["online"] else None
-            events = self._take(tid, [(now_us, *row[1:]) for row in sorted(taken)], st)
-            self._save(st, old_deadline)
-            if events:
-                yield self._frame(events)
+    def _take(self, reports: np.ndarray, states: dict[int, dict]) -> list[tuple]:
+        """Apply reports that are in order; returns the events.
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        tid = int(key[0])
-        st = self._load()
-        old_deadline = st["deadline_us"] if st["online"] else None
+        They are taken in runs whose gaps are shorter than the timeout: no deadline passes inside one.
+        """
         events = []
-        if self.event_time:
-            now_us = timerValues.getCurrentWatermarkInMs() * 1000
-            rows = sorted(self.held.get()) if self.held.exists() else []
-            due = [row for row in rows if row[0] <= now_us]
-            events = self._take(tid, due, st)
-            if len(due) == len(rows):
-                self.held.clear()
-            elif due:
-                self.held.put(rows[len(due):])
-            if len(due) < len(rows):
-                self.handle.registerTimer(math.ceil(rows[len(due)][0] / 1000))
+        terminals, times = reports[:, 0], reports[:, 1]
+        begins = np.ones(len(reports), bool)
+        begins[1:] = (np.diff(terminals) != 0) | (np.diff(times) >= self.timeout_us)
+        first = np.flatnonzero(begins)
+        last = np.flatnonzero(np.append(begins, True))[1:] - 1
+        for start, end, tid, from_us, last_us in zip(*(column.tolist() for column in (
+                first, last, terminals[first], times[first], times[last]))):
+            st = states.setdefault(tid, {**dict.fromkeys(STATE_COLUMNS), "terminal_id": tid, "upload_count": 0, "online": False})
+            events += self._expire(st, from_us)
+            missing = self.threshold - st["upload_count"]
+            st["upload_count"] += end - start + 1
+            if not st["online"] and 0 < missing <= end - start + 1:
+                _, at_us, seq, gps_time, lat, lon = reports[start + missing - 1].tolist()
+                st.update(online=True, online_us=at_us, gps_time=gps_time, lat=lat, lon=lon, online_seq=seq)
+                events.append((tid, ONLINE, at_us, gps_time, lat, lon, seq))
+            if st["online"]:
+                st["deadline_us"] = last_us + self.timeout_us
+        return events
+
+    def _advance(self, reports: np.ndarray, now_ms: int) -> Iterator[pd.DataFrame]:
+        """Take reports and then all deadlines up to now."""
+        states = {row[0]: dict(zip(STATE_COLUMNS, row)) for row in self.states.get()} if self.states.exists() else {}
+        events = self._take(reports, states)
+        for st in states.values():
+            events += self._expire(st, now_ms * 1000)
+        kept = [tuple(st.values()) for st in states.values() if st["upload_count"]]
+        if kept:
+            self.states.put(kept)
         else:
-            now_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        events += self._expire(tid, now_us, st)
-        self._save(st, old_deadline)
+            self.states.clear()
+        deadlines = [st["deadline_us"] for st in states.values() if st["online"]]
+        if deadlines:
+            self._wake(min(deadlines), now_ms)
         if events:
-            yield self._frame(events)
+            yield _frame(events)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        now_ms = self._now_ms(timerValues)
+        parts = [np.column_stack([frame[name].astype("int64") for name in REPORT_COLUMNS]) for frame in rows]
+        if not self.event_time:
+            reports = _in_order(np.concatenate(parts))
+            reports[:, 1] = now_ms * 1000
+            yield from self._advance(reports, now_ms)
+            return
+        for part in parts:
+            is_late = part[:, 1] <= now_ms * 1000
+            if is_late.any():
+                yield _frame([(tid, LATE, at_us, gps_time, lat, lon, seq)
+                              for tid, at_us, seq, gps_time, lat, lon in part[is_late].tolist()])
+            part = part[~is_late]
+            if len(part):
+                self.held.appendValue((part.tobytes(),))
+                self._wake(int(part[:, 1].min()), now_ms)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now_ms = self._now_ms(timerValues)
+        held = b"".join(bytes(reports) for reports, in self.held.get()) if self.held.exists() else b""
+        reports = np.frombuffer(held, np.int64).reshape(-1, len(REPORT_COLUMNS))
+        due = reports[:, 1] <= now_ms * 1000
+        if due.any():
+            rest = reports[~due]
+            if len(rest):
+                self.held.put([(rest.tobytes(),)])
+            else:
+                self.held.clear()
+        if not due.all():
+            self._wake(int(reports[~due, 1].min()), now_ms)
+        yield from self._advance(_in_order(reports[due]), now_ms)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        st = {name: None if pd.isna(row[name]) else int(row[name]) for name in STATE_COLUMNS}
-        st["online"] = bool(row["online"])
-        self._save(st, None)
+        self.states.appendList(list(initialState[list(STATE_COLUMNS)].itertuples(index=False, name=None)))
+        deadlines = initialState.loc[initialState["online"], "deadline_us"]
+        if len(deadlines):
+            self._wake(int(deadlines.min()), self._now_ms(timerValues))
 
     def close(self) -> None:
         pass
@@ -224,9 +236,14 @@ def presence_stream(reports: DataFrame, *, threshold: int = 2, timeout_s: float
     column than ``arrival_ts``, since Spark drops late rows by the watermark's own.
     """
     processor = PresenceProcessor(threshold, timeout_s, time_mode == "EventTime")
-    return reports.groupBy("terminal_id").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("terminal_id"), F.lit(GROUPS)).alias("terminal_group")
+    if initial_state is not None:
+        # With nulls, Pandas would hold the numbers as floats and round large ones.
+        initial_state = initial_state.select(group, *STATE_COLUMNS).na.fill(0).groupBy("terminal_group")
+    reports = reports.withColumn("arrival_us", F.unix_micros("arrival_ts")).select(group, *REPORT_COLUMNS)
+    return reports.groupBy("terminal_group").transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=PRESENCE_EVENT, outputMode="Append",
-        timeMode=time_mode, initialState=None if initial_state is None else initial_state.groupBy("terminal_id"))
+        timeMode=time_mode, initialState=initial_state)
 
 
 def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int = 2,
@@ -284,11 +301,8 @@ def read_online_state(spark: SparkSession, job: PresenceJob) -> DataFrame:
     """Terminals online as of the last committed batch, with the stored report."""
     state = (spark.read.format("statestore").option("path", job.events_checkpoint)
              .option("stateVarName", STATE_NAME).load())
-    return state.where(F.col("value.online")).select(
-        F.col("key.terminal_id").alias("terminal_id"),
-        F.timestamp_micros(F.col("value.online_us")).alias("online_since"),
-        F.col("value.online_seq").alias("online_seq"), F.col("value.gps_time").alias("gps_time"),
-        F.col("value.lat").alias("lat"), F.col("value.lon").alias("lon"))
+    return state.select("list_element.*").where("online").select(
+        "terminal_id", F.timestamp_micros("online_us").alias("online_since"), "online_seq", "gps_time", "lat", "lon")
 
 
 def presence_processing_time(spark: SparkSession, data_dir: str, timeout_s: float = 5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from fleetlens.streaming import presence as presence_stream
 from fleetlens.streaming import words as word_stream
 from fleetlens.streaming.common import Trigger
 from fleetlens.streaming.versioned import VersionedTable
+from tests.models import presence_model
 
 EVENT_COLS = ["terminal_id", "status", "event_ts", "gps_time", "lat", "lon", "online_seq", "message"]
 
@@ -118,6 +120,35 @@ def test_every_report_is_taken_or_late(spark, tmp_path):
     assert [(e.terminal_id, e.status, (e.event_ts - start).seconds) for e in events] == [(8, "ONLINE", 5001), (8, "OFFLINE", 5061)]
 
 
+def test_terminals_share_the_calls_of_the_processor(spark, tmp_path):
+    """Made-up reports, two of each of 3,000 terminals; all are online, in far fewer groups."""
+    job = presence_stream.PresenceJob(*(str(tmp_path / name) for name in ("in", "events", "notices", "bad", "cp")))
+    spark.range(6000).selectExpr("id as seq", "timestamp'2026-03-02' + make_interval(0, 0, 0, 0, 0, 0, id div 3000) as arrival_ts",
+                                 """'{"tId":' || id % 3000 || '}' as line""").coalesce(1).write.parquet(job.source)
+    presence_stream.start_presence_job(spark, job, watermark="0 seconds")
+    assert presence_stream.read_events(spark, job.events_table).where("status = 'ONLINE'").count() == 3000
+    assert presence_stream.read_online_state(spark, job).count() == 3000
+    state = spark.read.format("statestore").option("path", job.events_checkpoint).option(
+        "stateVarName", presence_stream.STATE_NAME).load()
+    assert 0 < state.select("key").distinct().count() <= presence_stream.GROUPS
+
+
+@pytest.mark.parametrize("threshold", [1, 2, 5])
+def test_runs_of_reports_give_the_events_of_single_ones(threshold):
+    """Made-up reports, taken in two parts with the state kept between them."""
+    random = np.random.default_rng(threshold)
+    times = np.sort(random.integers(0, 20_000, 900)) * 1_000_000
+    reports = np.column_stack([random.integers(0, 4, 900), times, np.arange(900), *np.zeros((3, 900), int)])
+    processor, states = presence_stream.PresenceProcessor(threshold), {}
+    events = [event for part in (reports[:400], reports[400:])
+              for event in processor._take(presence_stream._in_order(part), states)]
+    events += [event for state in states.values() for event in processor._expire(state, 10**12)]
+    _, sessions, _ = presence_model([tuple(row) for row in reports[:, :3].tolist()], threshold)
+    assert sorted((tid, status, at, seq) for tid, status, at, *_, seq in events) == sorted(
+        event for tid, online, seq, offline in sessions for event in ((tid, "ONLINE", online, seq), (tid, "OFFLINE", offline, seq)))
+    assert sessions
+
+
 def test_a_new_checkpoint_keeps_earlier_output(spark, tmp_path):
     """Made-up lines; a second job with its own checkpoint appends to the same table."""
     table = str(tmp_path / "out")
