@@ -28,6 +28,8 @@ SPACE = "▁"  # how pieces write a space
 # A worker remembers the pieces of this many words, and encodes so many at once.
 KNOWN_WORDS = 400_000
 WORDS_AT_ONCE = 20_000
+# Ids and spans of so many bytes of text are held at once: they take many times the text's own memory.
+BYTES_AT_ONCE = 1_000_000
 
 
 def message_fields(message: bytes) -> dict[int, list]:
@@ -227,7 +229,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             encoder = Encoder(file.read())
         for batch in batches:
             texts = batch.column("text")
-            for start, end in slices(texts):
+            for start, end in slices(texts, BYTES_AT_ONCE):
                 part = texts.slice(start, end - start)
                 ids = encoder.encode(part)
                 spans = [encoder.spans(text.as_py(), own) for text, own in zip(part, ids)]
