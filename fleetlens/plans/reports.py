@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_reports import DECODED, MALFORMED, classify_reports
+from fleetlens.functions.json_reports import DECODED, MALFORMED, classify_reports, malformed_reports
 from fleetlens.functions.timeutil import epoch_millis, utc_date, utc_hour
 from fleetlens.operators.topk import top_k
 from fleetlens.sources.tables import read_table
@@ -30,8 +30,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be decoded, with their original text."""
-    return (classify_lines(lines).where(F.col("outcome") == MALFORMED)
-            .select("seq", "arrival_ts", "line"))
+    return malformed_reports(lines.select("seq", "arrival_ts", "line"))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from fleetlens.functions.json_reports import MALFORMED, classify_reports
+from fleetlens.functions.json_reports import malformed_reports
 from fleetlens.functions.shipping import ship_by_value
 from fleetlens.plans.alarms import JUDGED_COLUMNS, alarms_of, index_versions, judged_reports
 from fleetlens.plans.geofencing import FenceIndex
@@ -108,7 +108,7 @@ def start_fence_alarms(spark: SparkSession, job: FenceAlarmJob, versions: Callab
 
     writer = in_turn.writeStream.foreachBatch(deliver).option("checkpointLocation", os.path.join(job.checkpoint_root, "alarms"))
     alarms = trigger.apply(writer).start()
-    malformed = classify_reports(lines).where(F.col("outcome") == MALFORMED).select("seq", "arrival_ts", "line")
+    malformed = malformed_reports(lines)
     quarantine = trigger.apply(malformed.writeStream.format("parquet").option(
         "checkpointLocation", os.path.join(job.checkpoint_root, "quarantine"))).start(job.quarantine_table)
     return run(alarms, wait), run(quarantine, wait)

@@ -3,7 +3,8 @@
 A ``transformWithStateInPandas`` processor keeps one state struct for each
 terminal (count, online flag, stored report, deadline) in the RocksDB state
 store.  A call of the processor costs far more than a report, so terminals are
-dealt into groups that share their calls and a timer at the next deadline.
+dealt into groups that share their calls and a timer at the next deadline.  Its
+rows also pass through Python one by one, so each brings many reports at once.
 The rules are those of :mod:`fleetlens.operators.presence`:
 
 * ``EventTime`` mode (default) runs deadlines on arrival time.  Reports are
@@ -35,17 +36,19 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from fleetlens.functions.json_reports import DECODED, MALFORMED, classify_reports
+from fleetlens.functions.json_reports import DECODED, classify_reports, malformed_reports
 from fleetlens.functions.shipping import ship_by_value
 from fleetlens.operators.presence import NOTICE_PREFIX, OFFLINE, OFFLINE_TEXT, ONLINE, ONLINE_TEXT
 from fleetlens.schemas import PRESENCE_EVENT
@@ -64,6 +67,7 @@ LATE = "LATE"  # stands for a report behind the watermark among the processor's
 REPORT_COLUMNS = ("terminal_id", "arrival_us", "seq", "gps_time", "lat", "lon")
 # Terminals are dealt into so many groups; a checkpoint holds its terminals by group, so the number is fixed.
 GROUPS = 1024
+BATCHES = 16  # Arrow batches whose reports are packed together
 EVENT_COLUMNS = PRESENCE_EVENT.fieldNames()
 
 
@@ -71,6 +75,21 @@ def _message(terminal_id: int, status: str) -> str:
     return "" if status == LATE else f"{NOTICE_PREFIX}{terminal_id}{ONLINE_TEXT if status == ONLINE else OFFLINE_TEXT}"
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The reports of each group in a few batches as one array of 64-bit REPORT_COLUMNS."""
+    for some in batched(batches, BATCHES):
+        for batch in pa.Table.from_batches(some).combine_chunks().to_batches():
+            groups, *columns = (column.to_numpy() for column in batch.columns)
+            order = np.argsort(groups, kind="stable")
+            found, starts = np.unique(groups[order], return_index=True)
+            parts = np.split(np.column_stack(columns)[order], starts[1:])
+            yield pa.RecordBatch.from_pydict({"terminal_group": found, "reports": [part.tobytes() for part in parts]})
+
+
+def _unpacked(reports: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(reports), np.int64).reshape(-1, len(REPORT_COLUMNS))
+
+
 def _in_order(reports: np.ndarray) -> np.ndarray:
     """Reports, one in each line of REPORT_COLUMNS, by terminal, arrival and seq."""
     return reports[np.lexsort(reports.T[::-1])]
@@ -163,7 +182,7 @@ class PresenceProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         now_ms = self._now_ms(timerValues)
-        parts = [np.column_stack([frame[name].astype("int64") for name in REPORT_COLUMNS]) for frame in rows]
+        parts = [_unpacked(frame["reports"]) for frame in rows]
         if not self.event_time:
             reports = _in_order(np.concatenate(parts))
             reports[:, 1] = now_ms * 1000
@@ -181,8 +200,7 @@ class PresenceProcessor(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now_ms = self._now_ms(timerValues)
-        held = b"".join(bytes(reports) for reports, in self.held.get()) if self.held.exists() else b""
-        reports = np.frombuffer(held, np.int64).reshape(-1, len(REPORT_COLUMNS))
+        reports = _unpacked(bytes(held) for held, in self.held.get()) if self.held.exists() else _unpacked([])
         due = reports[:, 1] <= now_ms * 1000
         if due.any():
             rest = reports[~due]
@@ -241,7 +259,7 @@ def presence_stream(reports: DataFrame, *, threshold: int = 2, timeout_s: float
         # With nulls, Pandas would hold the numbers as floats and round large ones.
         initial_state = initial_state.select(group, *STATE_COLUMNS).na.fill(0).groupBy("terminal_group")
     reports = reports.withColumn("arrival_us", F.unix_micros("arrival_ts")).select(group, *REPORT_COLUMNS)
-    return reports.groupBy("terminal_group").transformWithStateInPandas(
+    return reports.mapInArrow(_packed, "terminal_group long, reports binary").groupBy("terminal_group").transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=PRESENCE_EVENT, outputMode="Append",
         timeMode=time_mode, initialState=initial_state)
 
@@ -259,7 +277,6 @@ def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     lines = line_stream(spark, job.source, max_files_per_trigger)
-    classified = classify_reports(lines)
     timed = lines
     if time_mode == "EventTime":
         # The watermark stands before the filter on reports, so every line moves it on.
@@ -283,8 +300,7 @@ def start_presence_job(spark: SparkSession, job: PresenceJob, *, threshold: int
     writer = (events.writeStream.foreachBatch(deliver)
               .option("checkpointLocation", job.events_checkpoint))
     events_query = trigger.apply(writer).start()
-    quarantine = classified.where(F.col("outcome") == MALFORMED).select("seq", "arrival_ts", "line")
-    qwriter = (quarantine.writeStream.format("parquet").outputMode("append")
+    qwriter = (malformed_reports(lines).writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", job.quarantine_checkpoint))
     quarantine_query = trigger.apply(qwriter).start(job.quarantine_table)
     run(events_query, wait)

@@ -7,7 +7,7 @@ from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 from google.protobuf.message import DecodeError
 from pyspark.sql import functions as F
 
-from fleetlens.functions.json_reports import classify_reports
+from fleetlens.functions.json_reports import classify_reports, malformed_reports
 from fleetlens.functions.varint_messages import LOCATION_LAYOUT, decode_messages
 from fleetlens.plans import locations, reports
 from fleetlens.sources.tables import read_table
@@ -68,6 +68,20 @@ def test_json_report_cases(spark):
             assert row.terminal_id is None
 
 
+def test_plain_reports_decode_as_parsed_ones(spark):
+    """Made-up numbers at the limits; a blank before the object makes its line one that is parsed."""
+    numbers = ["0", "-0", "-5", "007", "1.0", "+1", "", "99999999", "999999999", "2147483648", "-2147483648",
+               "123456789012345678", "9223372036854775807", "9223372036854775808"]
+    lines = [f'{{"tId":{a},"gpsTime":{b},"lat":{c}, "lon": {a}}}' for a in numbers for b in ("3", a) for c in ("4", a)]
+    lines += ["{}", "{", '{"tId":1', '{"tId":1}}', '{"tId":1,"gpsTime":2,"lat":3,"lon":4}\n', '{"tId":1,"gpsTime":2,"lat":3,"lon":4}x']
+    table = spark.createDataFrame([(i, blank + line) for i, line in enumerate(lines) for blank in ("", " ")], "seq long, line string")
+    plain, parsed = (classify_reports(table.where(F.col("line").startswith(" ") == blank)).drop("line").orderBy("seq").collect()
+                     for blank in (False, True))
+    assert plain == parsed and {row.outcome for row in plain} == {"decoded", "malformed"}
+    assert sorted(row.seq for row in malformed_reports(table).collect()) == sorted(
+        2 * [row.seq for row in parsed if row.outcome == "malformed"])
+
+
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
 def test_every_line_has_one_outcome(spark, data_root, table):
     data_dir = str(data_root / table)

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,19 @@ def test_terminals_share_the_calls_of_the_processor(spark, tmp_path):
     assert 0 < state.select("key").distinct().count() <= presence_stream.GROUPS
 
 
+def test_reports_reach_the_processor_many_to_a_row():
+    """Made-up reports in two Arrow batches, with numbers that a double can't hold."""
+    reports = np.arange(6 * 1000).reshape(-1, 6) + 2**60
+    groups = np.arange(1000) % 7
+    names = ["terminal_group", *presence_stream.REPORT_COLUMNS]
+    batches = [pa.RecordBatch.from_arrays([pa.array(column) for column in (groups[part], *reports[part].T)], names)
+               for part in (slice(0, 300), slice(300, 1000))]
+    rows = [row for batch in presence_stream._packed(iter(batches)) for row in batch.to_pylist()]
+    assert [row["terminal_group"] for row in rows] == list(range(7))
+    for row in rows:
+        assert (presence_stream._unpacked([row["reports"]]) == reports[groups == row["terminal_group"]]).all()
+
+
 @pytest.mark.parametrize("threshold", [1, 2, 5])
 def test_runs_of_reports_give_the_events_of_single_ones(threshold):
     """Made-up reports, taken in two parts with the state kept between them."""
