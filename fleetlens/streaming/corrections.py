@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,14 +66,18 @@ def publish_corrections(spark: SparkSession, job: PresenceJob, table: str, until
     events that the live job publishes afterwards.
     """
     late = spark.read.parquet(job.late_table).select("terminal_id").distinct()
-    reports = decode_lines(spark.read.schema(LINES).parquet(job.source)).join(late, "terminal_id", "left_semi")
+    # The runs read their reports twice; these are kept on disk meanwhile, so that no line is decoded again.
+    reports = decode_lines(spark.read.schema(LINES).parquet(job.source)).join(late, "terminal_id", "left_semi").persist(StorageLevel.DISK_ONLY)
     truth = sessions_to_events(sessions_of_runs(presence_runs(reports, timeout_s=timeout_s), timeout_s=timeout_s))
     published = read_events(spark, job.events_table).join(late, "terminal_id", "left_semi")
     before = _appended(spark, table)
     weighted = (truth.select(*EVENT_COLUMNS, F.lit(1).alias("weight"))
                 .unionByName(published.select(*EVENT_COLUMNS, F.lit(-1).alias("weight")))
                 .unionByName(before.select(*EVENT_COLUMNS, (-_weight(F.col("change"))).alias("weight"))))
-    net_changes(weighted.where(F.col("event_ts") <= F.lit(until))).write.mode("append").parquet(table)
+    try:
+        net_changes(weighted.where(F.col("event_ts") <= F.lit(until))).write.mode("append").parquet(table)
+    finally:
+        reports.unpersist()
 
 
 def read_corrections(spark: SparkSession, table: str) -> DataFrame:

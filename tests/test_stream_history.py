@@ -62,6 +62,26 @@ def test_late_reports_correct_published_events(spark, tmp_path):
     assert {r.seq for r in spark.read.parquet(job.late_table).collect()} == {5, 6, 7, 8}
 
 
+def test_corrections_decode_the_landed_lines_once(spark, tmp_path, monkeypatch):
+    job, read = new_job(tmp_path), []
+    for landed in ([(1, 10, 7), (2, 30, 7)], [(3, 5000, None)], [(4, 20, 7)]):
+        lines(spark, landed).write.mode("append").parquet(job.source)
+        events_query, _ = presence_stream.start_presence_job(spark, job)
+    net_changes = corrections.net_changes
+
+    def seen(events):
+        leaves = events._jdf.queryExecution().withCachedData().collectLeaves()
+        read.extend(leaves.apply(i).output().mkString(",") for i in range(leaves.size()))
+        return net_changes(events)
+
+    monkeypatch.setattr(corrections, "net_changes", seen)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    corrections.publish_corrections(spark, job, str(tmp_path / "corrections"), corrections.published_until(events_query))
+    assert len(read) >= 4 and not any("line#" in columns for columns in read)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    assert spark.read.parquet(str(tmp_path / "corrections")).count() == 4
+
+
 def test_redelivered_records_are_taken_once(spark, tmp_path):
     """Made-up relay rows; copies lie in the same file, in a later one and after a restart."""
     source, table, checkpoint = (str(tmp_path / name) for name in ("log", "taken", "cp"))
