ingest_plain_text: number lines without moving them, and read the files once less

Symptom: Landing plain text files read every file three times and moved all lines between tasks, those of one file under a single key.
Evidence: Two scans only counted lines, one for each file and one for each block of a file; 2.3 million lines were then shuffled to be joined with these counts.
Fix: One running sum over the blocks gives the same numbers as the two before. It has one row for each block, so it is sent to the lines instead.
Effect: at 1 GB of input CPU 423 -> 314 s, shuffle 2.10 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.63 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 1526 -> 1078 s, shuffle 12.74 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 46.56 -> 33.84 GB, longest task 67 -> 28 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 358 -> 306 s, shuffle 2.10 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 5.63 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -29,6 +29,18 @@ def start_line_ingest(spark: SparkSession, source: str, table: str, checkpoint:
     return run(trigger.apply(writer).start(table), wait)
 
 
+def numbered_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Lines of a batch of :func:`text_stream` as (seq, arrival_ts, line), numbered by file, block and place."""
+    # A task reads the blocks of files one after the other, each from its first line on.
+    rows = batch.withColumn("place", F.monotonically_increasing_id()).withColumn("arrival_ts", F.current_timestamp())
+    blocks = rows.groupBy("file", "block").agg(F.min("place").alias("start"), F.count("*").alias("lines"))
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file", "block", "start", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"))
+    seq = F.lit(batch_id * LINES_PER_BATCH) + F.col("lines_before") + F.col("place") - F.col("start")
+    # One row for each block of a file, however many lines it has, so the lines needn't be moved.
+    return rows.join(F.broadcast(blocks), ["file", "block"]).select(seq.alias("seq"), "arrival_ts", "line")
+
+
 def start_text_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
                       trigger: Trigger = Trigger(), wait: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -39,17 +51,7 @@ def start_text_ingest(spark: SparkSession, source: str, table: str, checkpoint:
     its folder, so no line is lost or repeated.
     """
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        # A task reads the blocks of files one after the other, each from its first line on.
-        rows = batch.withColumn("place", F.monotonically_increasing_id()).withColumn("arrival_ts", F.current_timestamp())
-        blocks = rows.groupBy("file", "block").agg(F.min("place").alias("start"), F.count("*").alias("lines"))
-        before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        files = blocks.groupBy("file").agg(F.sum("lines").alias("lines"))
-        earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file of the batch
-        files = files.select("file", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("file_start"))
-        blocks = blocks.select("file", "block", "start", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("block_start"))
-        seq = F.lit(batch_id * LINES_PER_BATCH) + F.col("file_start") + F.col("block_start") + F.col("place") - F.col("start")
-        write_batch(rows.join(blocks, ["file", "block"]).join(files, "file").select(seq.alias("seq"), "arrival_ts", "line"),
-                    table, batch_id)
+        write_batch(numbered_lines(batch, batch_id), table, batch_id)
 
     writer = (text_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(deliver)
               .option("checkpointLocation", checkpoint))

@@ -70,6 +70,26 @@ def test_plain_text_lands_byte_for_byte_once(spark, tmp_path):
     assert [r.line for r in rows] == files["a.txt"] + files["b.txt"] + files["c.txt"]
 
 
+def test_text_lines_are_numbered_without_moving_them(spark, tmp_path):
+    """Made-up text files, one of them empty; numbers follow files, their blocks and their lines."""
+    texts = {"a.txt": ["same", "", "same"], "b.txt": [], "c.txt": [f"line {i}" for i in range(5000)]}
+    for name, values in texts.items():
+        (tmp_path / name).write_text("".join(f"{value}\n" for value in values))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        batch = spark.read.option("lineSep", "\n").text(str(tmp_path)).select(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+        numbered = ingest.numbered_lines(batch, 3)
+        rows = numbered.orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    values = [value for name in sorted(texts) for value in texts[name]]
+    assert [(r.seq, r.line) for r in rows] == [(3 * ingest.LINES_PER_BATCH + i, value) for i, value in enumerate(values)]
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 2 and "SortMergeJoin" not in plan
+
+
 def test_presence_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     a, b = split_table(spark, sf001, "report_lines", "seq", tmp_path / "staged")
     source = str(tmp_path / "in")
